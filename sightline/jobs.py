@@ -125,7 +125,8 @@ def record_activity(spark: SparkSession, root: str) -> DataFrame:
 def late_batches(spark: SparkSession, root: str, hours: float = 24.0) -> DataFrame:
     """Batches that arrived more than `hours` after their dump."""
     t = tracker(spark, root)
-    return A.late_batches(t.verdicts, t.datasets, hours)
+    arrivals = L.dated_sightings(t.accepted.select("dataset", "instant", "received_at"), t.datasets)
+    return A.late_batches(t.verdicts, arrivals, t.datasets, hours)
 
 
 def arrival_lag(spark: SparkSession, root: str) -> DataFrame:

@@ -219,28 +219,29 @@ def missing_snapshot_days(cal: DataFrame) -> DataFrame:
     ).select("dataset", "day", "gap_start", "gap_days")
 
 
-def late_batches(verdicts: DataFrame, datasets: DataFrame, hours: float = 24.0) -> DataFrame:
+def late_batches(verdicts: DataFrame, arrivals: DataFrame, datasets: DataFrame, hours: float = 24.0) -> DataFrame:
     """Batches that arrived more than `hours` after their dump, and whether they opened a new
-    snapshot date: no batch received before them had a sighting on that date."""
+    snapshot date: no batch received before them had a sighting on that date.
+
+    `arrivals` holds accepted items with their snapshot date and batch arrival time.
+    """
     spark = verdicts.sparkSession
     tz = F.coalesce(F.col("snapshot_tz"), F.lit("UTC"))
-    with_tz = verdicts.join(datasets.select("dataset", "snapshot_tz"), "dataset", "left")
     lag = seconds_between(F.col("received_at"), F.col("dt"))
-    late = with_tz.filter(F.col("dt").isNotNull() & (lag > F.lit(hours * 3600.0))).select(
-        "batch_id",
-        "dataset",
-        "dt",
-        "received_at",
-        (lag / F.lit(3600.0)).alias("lag_hours"),
-        F.col("n_items").alias("items"),
-        local_date(F.col("dt"), tz, session_zone(spark)).alias("dump_dt"),
-    )
-    accepted = with_tz.filter(F.col("bad_items") == 0).select(
-        "dataset",
-        local_date(F.coalesce("dt", "received_at"), tz, session_zone(spark)).alias("dump_dt"),
-        "received_at",
+    late = (
+        verdicts.join(datasets.select("dataset", "snapshot_tz"), "dataset", "left")
+        .filter(F.col("dt").isNotNull() & (lag > F.lit(hours * 3600.0)))
+        .select(
+            "batch_id",
+            "dataset",
+            "dt",
+            "received_at",
+            (lag / F.lit(3600.0)).alias("lag_hours"),
+            F.col("n_items").alias("items"),
+            local_date(F.col("dt"), tz, session_zone(spark)).alias("dump_dt"),
+        )
     )
-    first_arrival = accepted.groupBy("dataset", "dump_dt").agg(F.min("received_at").alias("_first"))
+    first_arrival = arrivals.groupBy("dataset", "dump_dt").agg(F.min("received_at").alias("_first"))
     return late.join(first_arrival, ["dataset", "dump_dt"], "left").select(
         "batch_id",
         "dataset",

@@ -49,10 +49,13 @@ def item_hashes(items: DataFrame) -> DataFrame:
 def batch_verdicts(delivered: DataFrame) -> DataFrame:
     """One row per batch: its stamps, item count, invalid item count and first invalid item.
 
-    All rows of a batch share dataset, dt and received_at, so grouping on them keeps the
-    aggregate hash-based.
+    A batch's dt and received_at are the greatest over its rows, so one unstamped row does not
+    unstamp the batch.
     """
-    return delivered.groupBy("batch_id", "dataset", "dt", "received_at").agg(
+    return delivered.groupBy("batch_id").agg(
+        F.max("dataset").alias("dataset"),
+        F.max("dt").alias("dt"),
+        F.max("received_at").alias("received_at"),
         F.count("*").alias("n_items"),
         F.sum(F.when(~F.col("valid"), 1).otherwise(0)).cast("long").alias("bad_items"),
         F.min(F.when(~F.col("valid"), F.col("item_id"))).alias("first_bad_item"),
@@ -91,6 +94,7 @@ def accepted_items(delivered: DataFrame, verdicts: DataFrame) -> DataFrame:
             "dataset",
             "page_number",
             F.coalesce("dt", "received_at").alias("instant"),
+            "received_at",
             "json_data",
             content_hash("json_data").alias("hash"),
         )
@@ -122,10 +126,17 @@ def records(accepted: DataFrame) -> DataFrame:
     )
 
 
+def _batches(items: DataFrame) -> DataFrame:
+    """One row per batch: its dataset and greatest dt and received_at over its rows."""
+    return items.groupBy("batch_id").agg(
+        F.max("dataset").alias("dataset"), F.max("dt").alias("dt"), F.max("received_at").alias("received_at")
+    )
+
+
 def batch_instants(items: DataFrame) -> DataFrame:
     """One row per batch: its sighting instant, whether the source stamped it, and the lag from
     the dump to its arrival in whole seconds (rounded down; 0 when unstamped)."""
-    batches = items.select("batch_id", "dataset", "dt", "received_at").distinct()
+    batches = _batches(items)
     instant = F.coalesce("dt", "received_at")
     micros = F.unix_micros("received_at") - F.unix_micros(instant)
     return batches.select(
@@ -139,7 +150,7 @@ def batch_instants(items: DataFrame) -> DataFrame:
 
 def batch_lags(items: DataFrame) -> DataFrame:
     """Distinct batches with their exact dump-to-arrival lag in seconds (NULL when unstamped)."""
-    batches = items.select("batch_id", "dataset", "dt", "received_at").distinct()
+    batches = _batches(items)
     return batches.withColumn("lag", seconds_between(F.col("received_at"), F.col("dt")))
 
 

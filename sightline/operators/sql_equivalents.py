@@ -42,7 +42,7 @@ judged AS (
   SELECT *, {strict_json('json_data')} AS valid FROM delivered
 ),
 verdicts AS (
-  SELECT batch_id, any_value(dataset) AS dataset, any_value(dt) AS dt, any_value(received_at) AS received_at,
+  SELECT batch_id, max(dataset) AS dataset, max(dt) AS dt, max(received_at) AS received_at,
          count(*) AS n_items,
          count(*) FILTER (WHERE NOT valid) AS bad_items,
          min(item_id) FILTER (WHERE NOT valid) AS first_bad_item
@@ -118,9 +118,10 @@ SELECT DISTINCT item_id, dataset, sha256(json_data) AS hash FROM dump_items
 """
 
 INGEST_TIMESTAMP = """
-SELECT DISTINCT batch_id, dataset, coalesce(dt, received_at) AS instant, dt IS NOT NULL AS stamped,
+WITH b AS (SELECT batch_id, max(dataset) AS dataset, max(dt) AS dt, max(received_at) AS received_at FROM dump_items GROUP BY batch_id)
+SELECT batch_id, dataset, coalesce(dt, received_at) AS instant, dt IS NOT NULL AS stamped,
        CAST(floor((epoch_us(received_at) - epoch_us(coalesce(dt, received_at))) / 1000000) AS BIGINT) AS lag_seconds
-FROM dump_items
+FROM b
 """
 
 BATCH_QUARANTINE = BASE + """
@@ -276,7 +277,7 @@ FROM datasets d
 """
 
 ARRIVAL_LAG = """
-WITH b AS (SELECT DISTINCT batch_id, dataset, dt, received_at FROM dump_items),
+WITH b AS (SELECT batch_id, max(dataset) AS dataset, max(dt) AS dt, max(received_at) AS received_at FROM dump_items GROUP BY batch_id),
 l AS (SELECT dataset, (epoch_us(received_at) - epoch_us(dt)) / 1e6 AS lag FROM b WHERE dt IS NOT NULL),
 r AS (SELECT dataset, lag, row_number() OVER (PARTITION BY dataset ORDER BY lag) AS k, count(*) OVER (PARTITION BY dataset) AS n FROM l)
 SELECT b.dataset, count(*) AS batches, count(*) FILTER (WHERE dt IS NULL) AS unstamped,

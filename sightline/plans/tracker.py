@@ -13,9 +13,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sightline.functions.time import local_date, session_zone
 from sightline.operators import entities as E
 from sightline.operators import ingest as I
 from sightline.operators import lifecycle as L
@@ -117,25 +115,9 @@ class Tracker:
     def dated(self) -> DataFrame:
         return L.dated_sightings(self.sightings, self.datasets, self.zone)
 
-    def _dated_batches(self) -> DataFrame:
-        """Accepted batches with their snapshot date: one row stands for all its items."""
-        b = I.accepted_batches(self.verdicts)
-        spark = b.sparkSession
-        if self.zone is not None:
-            tz = F.lit(self.zone)
-        else:
-            b = b.join(self.datasets.select("dataset", "snapshot_tz"), "dataset", "left")
-            tz = F.coalesce(F.col("snapshot_tz"), F.lit("UTC"))
-        return b.withColumn("dump_dt", local_date(F.col("instant"), tz, session_zone(spark)))
-
     @cached_property
     def calendar(self) -> DataFrame:
         """dataset, dump_dt, dump_id, next_dump_dt, n_sightings."""
-        if self.items is not None and self._sightings is None:
-            days = self._dated_batches().groupBy("dataset", "dump_dt").agg(
-                F.sum("n_items").cast("long").alias("n_sightings")
-            )
-            return L.number_calendar(days)
         return L.calendar(self.dated)
 
     @cached_property
