@@ -19,8 +19,10 @@ from sightline.operators import lifecycle as L
 from sightline.operators import payloads as P
 from sightline.operators import quantiles as Q
 from sightline.operators import reports as R
+from sightline.plans.store import DatasetStore
 from sightline.plans.tracker import Tracker
-from sightline.session import configure
+from sightline.session import configure, work_folder
+from sightline.sources.json_lines import read_dump_files, write_dump_files
 from sightline.sources.tables import read_table
 
 
@@ -457,3 +459,87 @@ def report_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def value_lookup(spark: SparkSession, root: str, map_name: str = "status_labels", key: str = "status") -> DataFrame:
     """A payload string mapped through a dictionary, per record."""
     return P.value_lookup(tracker(spark, root).records, read_table(spark, root, "value_maps"), map_name, key)
+
+
+# ---------------------------------------------------------------------------- store and connectors
+
+
+def init_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create a store's tables (with the response cache) and list them with their row counts
+    after ingesting the delivery log."""
+    store = DatasetStore(spark, work_folder(spark, "store"), with_cache=True)
+    store.init_tables()
+    store.ingest(_items(spark, root))
+    rows = [(t, store.view_name(t), store.table(t).count()) for t in store.tables]
+    return spark.createDataFrame(rows, "table STRING, view STRING, rows BIGINT")
+
+
+def sql_exec(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the delivery log into a store, then run bound SQL against its views: add a
+    caller-chosen key to every unkeyed record of the largest dataset. Returns the keys table."""
+    items = _items(spark, root)
+    store = DatasetStore(spark, work_folder(spark, "store"), name="tracked")
+    store.init_tables()
+    store.ingest(items)
+    top = items.groupBy("dataset").count().orderBy(F.desc("count"), "dataset").first()["dataset"]
+    store.sql_exec(
+        "INSERT INTO tracked_entity_keys "
+        "SELECT r.dataset, r.hash, :key FROM tracked_records r "
+        "LEFT ANTI JOIN tracked_entity_keys k ON k.dataset = r.dataset AND k.hash = r.hash "
+        "WHERE r.dataset = :dataset",
+        {"key": "manual", "dataset": top},
+    )
+    return store.table("entity_keys")
+
+
+def jdbc_tables(spark: SparkSession, root: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Append records, sightings and cache entries to a database over JDBC and read the records
+    back with partitioned range scans. Without a URL an in-process Derby database is used."""
+    import uuid
+
+    from sightline.sources.jdbc import append_jdbc, read_jdbc
+
+    if url is None:
+        url = f"jdbc:derby:memory:sightline{uuid.uuid4().hex[:8]};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    t = tracker(spark, root)
+    append_jdbc(t.records.select("dataset", "hash", "json_data", "page_number", "first_item"), url, "tracked_records", properties)
+    append_jdbc(t.sightings, url, "tracked_sightings", properties)
+    append_jdbc(cache_upsert(spark, root), url, "tracked_responses", properties)
+    back = read_jdbc(spark, url, "tracked_records", "first_item", properties=properties)
+    counts = read_jdbc(spark, url, "tracked_sightings", "item_id", properties=properties).groupBy("dataset", "hash").agg(
+        F.count("*").alias("n_sightings")
+    )
+    return back.join(counts, ["dataset", "hash"], "left")
+
+
+def json_source(spark: SparkSession, root: str) -> DataFrame:
+    """Write the delivery log as JSON Lines dump files, one per batch, and read them back."""
+    folder = work_folder(spark, "dumps")
+    write_dump_files(_items(spark, root), folder).collect()
+    return read_dump_files(spark, folder)
+
+
+# Example caller code for the hooks: a status filter and a status label, as plain Python.
+STATUS_LABELS = {"active": "Действует", "suspended": "Приостановлена", "revoked": "Аннулирована", "pending": "На рассмотрении"}
+
+
+def _keep_not_revoked(payload: dict) -> bool:
+    return payload.get("status") != "revoked"
+
+
+def _status_label(payload: dict) -> str:
+    s = payload.get("status")
+    return STATUS_LABELS.get(s, "") if isinstance(s, str) else ""
+
+
+def filter_udf(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows kept by caller Python code: drop payloads whose status is 'revoked'."""
+    rows = _report_rows(spark, root)
+    return R.filter_with(rows, _keep_not_revoked).select("report_id", "entity_id", "json_data")
+
+
+def apply_udf(spark: SparkSession, root: str) -> DataFrame:
+    """A report cell computed by caller Python code from the whole payload: a status label."""
+    rows = _report_rows(spark, root)
+    return R.apply_with(rows, "status_label", _status_label).select("report_id", "entity_id", "status_label")

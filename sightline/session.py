@@ -71,3 +71,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(folder)
         return sc.getCheckpointDir() or folder
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under the checkpoint folder for one job's intermediate tables."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
