@@ -543,3 +543,22 @@ def apply_udf(spark: SparkSession, root: str) -> DataFrame:
     """A report cell computed by caller Python code from the whole payload: a status label."""
     rows = _report_rows(spark, root)
     return R.apply_with(rows, "status_label", _status_label).select("report_id", "entity_id", "status_label")
+
+
+# ---------------------------------------------------------------------------- similarity and forecast
+
+
+def similar_entity_pairs(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+    """Pairs of entities whose current payloads are nearly equal, with exact similarity."""
+    from sightline.operators.similarity import similar_pairs, tokens
+
+    t = tracker(spark, root)
+    return similar_pairs(tokens(t.lifecycle(), t.datasets), threshold)
+
+
+def dropout_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each entity present on the last-but-one snapshot is gone on the last."""
+    from sightline.operators.forecast import dropout_forecast as forecast
+
+    t = tracker(spark, root)
+    return forecast(t.daily_presence(), t.calendar)
