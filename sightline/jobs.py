@@ -94,7 +94,7 @@ def batch_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Records stored by ingest: one per distinct (dataset, hash), first delivery winning."""
-    return tracker(spark, root).records.select("dataset", "hash", "json_data", "page_number", "first_item", "n_sightings")
+    return tracker(spark, root).records_with_counts.select("dataset", "hash", "json_data", "page_number", "first_item", "n_sightings")
 
 
 def ingest_sightings(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +272,9 @@ def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
     v = t.verdicts.groupBy("dataset").agg(
         F.count("*").alias("batches"), F.sum(F.when(F.col("bad_items") > 0, 1).otherwise(0)).cast("long").alias("rejected_batches")
     )
-    recs = t.records.groupBy("dataset").agg(F.count("*").alias("records"), F.sum("n_sightings").cast("long").alias("sightings"))
+    recs = t.records.groupBy("dataset").agg(F.count("*").alias("records")).join(
+        t.sightings.groupBy("dataset").agg(F.count("*").alias("sightings")), "dataset", "full"
+    )
     ents = L.latest_islands(t.islands).groupBy("dataset").agg(
         F.count("*").alias("entities"), F.sum(F.when(F.col("dt_exclusion").isNull(), 1).otherwise(0)).cast("long").alias("present")
     )

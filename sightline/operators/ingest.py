@@ -6,9 +6,10 @@ judged as a whole: one invalid item rejects it. Accepted items are hashed on the
 each distinct (dataset, hash) is stored once, the first delivery winning, and every accepted item
 is logged as a sighting.
 
-Shuffles: one on the full item rows to drop redelivered copies, a tiny one on batch flags, and one
-on (dataset, hash) for records. Batch-level aggregates use partial aggregation, so a huge batch
-or a hot dataset never lands whole in one task.
+Each item's text is parsed once, for the batch verdicts, which are small (one row per batch) and
+kept. Sightings and the calendar are built from narrow columns and the hash; only the records
+aggregate moves payload text, once, folded by partial aggregation. Batch-level aggregates use
+partial aggregation too, so a huge batch or a hot dataset never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -34,11 +35,20 @@ def content_hash(text) -> F.Column:
 
 
 def delivered_items(items: DataFrame) -> DataFrame:
-    """Distinct delivered items with a validity flag; redelivered identical rows count once."""
+    """Distinct delivered rows with a validity flag; redelivered identical rows count once."""
     configure_for(items)
     return items.select(*ITEM_COLUMNS).distinct().withColumn("valid", J.is_strict_json("json_data"))
 
 
+def judged_items(items: DataFrame) -> DataFrame:
+    """One narrow row per distinct delivered item with its validity; payload text is dropped
+    right after the check, so the shuffle that removes redelivered copies carries no payloads."""
+    configure_for(items)
+    return items.select(
+        "item_id", "batch_id", "dataset", "dt", "received_at", J.is_strict_json("json_data").alias("valid")
+    ).distinct()
+
+
 def item_hashes(items: DataFrame) -> DataFrame:
     """One row per distinct item_id: dataset and the content hash (NULL for a NULL item)."""
     return items.select("item_id", "dataset", "json_data").distinct().select(
@@ -80,24 +90,28 @@ def accepted_batches(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def accepted_items(delivered: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Distinct items of accepted batches, with their hash and sighting instant.
+def _rejected(verdicts: DataFrame) -> DataFrame:
+    return quarantine(verdicts).select("batch_id")
+
+
+def accepted_items(items: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Distinct items of accepted batches, with their hash and sighting instant, no payload.
 
-    The instant is the source's dump time, or the arrival time when the batch carries none.
+    The instant is the source's dump time, or the arrival time when the item carries none.
     """
-    rejected = quarantine(verdicts).select("batch_id")
-    return (
-        delivered.join(rejected, "batch_id", "left_anti")
-        .select(
-            "item_id",
-            "batch_id",
-            "dataset",
-            "page_number",
-            F.coalesce("dt", "received_at").alias("instant"),
-            "received_at",
-            "json_data",
-            content_hash("json_data").alias("hash"),
-        )
+    narrow = items.select(
+        "item_id", "batch_id", "dataset", "page_number", "dt", "received_at", content_hash("json_data").alias("hash")
+    ).distinct()
+    return narrow.join(_rejected(verdicts), "batch_id", "left_anti").select(
+        "item_id", "batch_id", "dataset", "page_number", F.coalesce("dt", "received_at").alias("instant"), "received_at", "hash"
+    )
+
+
+def accepted_dates(items: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Distinct accepted items with only what the snapshot calendar needs: no payload is read."""
+    narrow = items.select("item_id", "batch_id", "dataset", "dt", "received_at").distinct()
+    return narrow.join(_rejected(verdicts), "batch_id", "left_anti").select(
+        "dataset", F.coalesce("dt", "received_at").alias("instant")
     )
 
 
@@ -106,14 +120,21 @@ def sightings(accepted: DataFrame) -> DataFrame:
     return accepted.select("item_id", "dataset", "hash", "batch_id", "page_number", "instant")
 
 
-def records(accepted: DataFrame) -> DataFrame:
-    """One row per distinct (dataset, hash): its text, and the page and item of its first
-    delivery, the smallest (batch_id, item_id). Grouping on the text as well as the hash keeps
-    the aggregate hash-based; equal hashes mean equal text."""
+def records(items: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row per distinct (dataset, hash) of accepted batches: its text, and the page, item and
+    batch of its first delivery, the smallest (batch_id, item_id).
+
+    This is the only step that moves payload text. Redelivered copies need no removal here (the
+    smallest position is the same), and partial aggregation folds repeats before the shuffle.
+    Grouping on the text as well as the hash keeps the aggregate hash-based; equal hashes mean
+    equal text.
+    """
     first = F.min(F.struct("batch_id", "item_id", "page_number")).alias("first")
+    rows = items.filter(F.col("json_data").isNotNull()).join(_rejected(verdicts), "batch_id", "left_anti")
     return (
-        accepted.groupBy("dataset", "hash", "json_data")
-        .agg(first, F.count("*").alias("n_sightings"))
+        rows.select("dataset", "batch_id", "item_id", "page_number", "json_data", content_hash("json_data").alias("hash"))
+        .groupBy("dataset", "hash", "json_data")
+        .agg(first)
         .select(
             "dataset",
             "hash",
@@ -121,11 +142,16 @@ def records(accepted: DataFrame) -> DataFrame:
             F.col("first.page_number").alias("page_number"),
             F.col("first.item_id").alias("first_item"),
             F.col("first.batch_id").alias("first_batch"),
-            "n_sightings",
         )
     )
 
 
+def with_sighting_counts(recs: DataFrame, sights: DataFrame) -> DataFrame:
+    """Records with their number of sightings."""
+    counts = sights.groupBy("dataset", "hash").agg(F.count("*").alias("n_sightings"))
+    return recs.join(counts, ["dataset", "hash"], "left").withColumn("n_sightings", F.coalesce("n_sightings", F.lit(0)).cast("long"))
+
+
 def _batches(items: DataFrame) -> DataFrame:
     """One row per batch: its dataset and greatest dt and received_at over its rows."""
     return items.groupBy("batch_id").agg(

@@ -131,14 +131,13 @@ class DatasetStore:
         if bounds["lo"] is None:
             return {"batches": 0, "records": 0, "sightings": 0, "quarantined": 0}
         fresh = items.join(self._known_batches(bounds["lo"], bounds["hi"]), "batch_id", "left_anti")
-        delivered = I.delivered_items(fresh).checkpoint()
-        verdicts = I.batch_verdicts(delivered).checkpoint()
+        verdicts = I.batch_verdicts(I.judged_items(fresh)).checkpoint()
         if verdicts.limit(1).count() == 0:
             return {"batches": 0, "records": 0, "sightings": 0, "quarantined": 0}
-        quarantined = I.quarantined_rows(delivered, verdicts)
-        accepted = I.accepted_items(delivered, verdicts).checkpoint()
+        quarantined = I.quarantined_rows(I.delivered_items(fresh.join(I.quarantine(verdicts).select("batch_id"), "batch_id", "left_semi")), verdicts)
+        accepted = I.accepted_items(fresh, verdicts).checkpoint()
 
-        new_records = I.records(accepted).join(self.table("records").select("dataset", "hash"), ["dataset", "hash"], "left_anti")
+        new_records = I.records(fresh, verdicts).join(self.table("records").select("dataset", "hash"), ["dataset", "hash"], "left_anti")
         counts = {
             "batches": verdicts.count(),
             "quarantined": quarantined.select("batch_id").distinct().count(),

@@ -62,20 +62,16 @@ class Tracker:
             by_content=self.by_content if by_content is None else by_content,
         )
         if self.items is not None:
-            t.__dict__["delivered"] = self.delivered
             t.__dict__["verdicts"] = self.verdicts
         return t
 
     # ----------------------------------------------------------------- ingest
 
-    @cached_property
-    def delivered(self) -> DataFrame:
-        return I.delivered_items(self.items)
-
     @cached_property
     def verdicts(self) -> DataFrame:
-        """Per-batch verdicts, kept because ingest, calendar and reports all read them."""
-        return I.batch_verdicts(self.delivered).persist(StorageLevel.MEMORY_AND_DISK)
+        """Per-batch verdicts, the one place payloads are parsed; kept (one row per batch)
+        because sightings, records and the calendar all filter on them."""
+        return I.batch_verdicts(I.judged_items(self.items)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -83,13 +79,17 @@ class Tracker:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return I.accepted_items(self.delivered, self.verdicts)
+        return I.accepted_items(self.items, self.verdicts)
 
     @cached_property
     def records(self) -> DataFrame:
         if self._records is not None:
             return self._records
-        return I.records(self.accepted)
+        return I.records(self.items, self.verdicts)
+
+    @cached_property
+    def records_with_counts(self) -> DataFrame:
+        return I.with_sighting_counts(self.records, self.sightings)
 
     @cached_property
     def sightings(self) -> DataFrame:
@@ -118,6 +118,8 @@ class Tracker:
     @cached_property
     def calendar(self) -> DataFrame:
         """dataset, dump_dt, dump_id, next_dump_dt, n_sightings."""
+        if self.items is not None and self._sightings is None:
+            return L.calendar(L.dated_sightings(I.accepted_dates(self.items, self.verdicts), self.datasets, self.zone))
         return L.calendar(self.dated)
 
     @cached_property
