@@ -7,10 +7,11 @@ calendar, not in days) with presence. The lifecycle reports each entity's latest
 date (inclusion), the next calendar date after its last one (exclusion, NULL while it lasts) and
 the payload of its newest sighting, greatest by (instant, batch_id, item_id).
 
-Plan shape: sightings are pre-aggregated per record and date (partial aggregation), joined to the
-entity keys, then repartitioned once on (dataset, entity_id). The day aggregate, the islands
-window, the island aggregate and the island rank all reuse that partitioning, so no further
-shuffle happens until payload text is joined on at the very end. The calendar is small (datasets
+Plan shape: sightings are pre-aggregated per record and date, joined to the entity keys and
+pre-aggregated again per entity and date (partial aggregation before each shuffle, so hot records
+or hot keys are folded map-side). The entity days are then shuffled once on (dataset, entity_id);
+the islands window, the island aggregate and the island rank all reuse that partitioning, so no
+further shuffle happens until payload text is joined on at the very end. The calendar is small (datasets
 times dates); it is materialised, its size checked, and only then broadcast.
 
 The newest sighting on or before an island's last date is always on that date, because the
@@ -70,9 +71,11 @@ def record_days(dated: DataFrame) -> DataFrame:
 
 
 def entity_days(rdays: DataFrame, emap: DataFrame | None) -> DataFrame:
-    """One row per (dataset, entity_id, dump_dt), partitioned by (dataset, entity_id).
+    """One row per (dataset, entity_id, dump_dt).
 
-    `emap` maps (dataset, hash) to entity_id; without it every record is its own entity.
+    `emap` maps (dataset, hash) to entity_id; without it every record is its own entity. The
+    aggregate is partial before its shuffle, so an entity key shared by a huge number of records
+    is folded map-side; what is shuffled afterwards is at most one row per entity and date.
     """
     if emap is None:
         keyed = rdays.withColumn("entity_id", F.col("hash"))
@@ -87,8 +90,7 @@ def entity_days(rdays: DataFrame, emap: DataFrame | None) -> DataFrame:
         F.col("hash").alias("hash"),
     )
     return (
-        keyed.repartition("dataset", "entity_id")
-        .groupBy("dataset", "entity_id", "dump_dt")
+        keyed.groupBy("dataset", "entity_id", "dump_dt")
         .agg(F.max(top).alias("top"), F.sum("n_sightings").cast("long").alias("n_sightings"), F.count("*").alias("n_hashes"))
     )
 
