@@ -518,7 +518,7 @@ def jdbc_tables(spark: SparkSession, root: str, url: str | None = None, properti
 def json_source(spark: SparkSession, root: str) -> DataFrame:
     """Write the delivery log as JSON Lines dump files, one per batch, and read them back."""
     folder = work_folder(spark, "dumps")
-    write_dump_files(_items(spark, root), folder).collect()
+    write_dump_files(_items(spark, root), folder).write.format("noop").mode("overwrite").save()
     return read_dump_files(spark, folder)
 
 
