@@ -448,9 +448,21 @@ def computed_columns(spark: SparkSession, root: str) -> DataFrame:
     return R.computed(R.filtered(_report_rows(spark, root)), read_table(spark, root, "value_maps"))
 
 
-def report_export(spark: SparkSession, root: str) -> DataFrame:
-    """All report cells in long form."""
-    return R.cells(R.filtered(_report_rows(spark, root)), read_table(spark, root, "value_maps"))
+def report_export(spark: SparkSession, root: str, folder: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Build every report and write each to its own folder under `folder` (a new folder under
+    the checkpoint folder when not given); returns the written cells in long form.
+
+    The cells are computed once and kept as a table, so the per-report writes and the returned
+    rows read that table instead of recomputing the lifecycle.
+    """
+    out = folder or work_folder(spark, "reports")
+    staged = f"{out.rstrip('/')}/_cells"
+    R.cells(R.filtered(_report_rows(spark, root)), read_table(spark, root, "value_maps")).write.mode("overwrite").partitionBy(
+        "report_id"
+    ).parquet(staged)
+    cells = spark.read.schema(R.CELL_SCHEMA).parquet(staged)
+    R.export_reports(cells, R.layout(read_table(spark, root, "report_specs")), out, f"{out.rstrip('/')}/_wide", fmt)
+    return cells.select("report_id", "entity_id", "position", "column_name", "cell")
 
 
 def report_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pandas as pd
@@ -33,6 +34,9 @@ from sightline.session import configure_for
 # the record exclusion date.
 BASE_LABELS = ("JSON", "Дата включения записи", "Дата исключения записи")
 
+# Long-form report cells as kept between building and writing reports.
+CELL_SCHEMA = "entity_id STRING, position INT, column_name STRING, cell STRING, report_id BIGINT"
+
 # Rows per spreadsheet sheet, minus the header row.
 SHEET_ROWS = 1_048_575
 
@@ -100,25 +104,46 @@ def computed(kept: DataFrame, value_maps: DataFrame) -> DataFrame:
     )
 
 
+def _with_mapped(kept: DataFrame, value_maps: DataFrame) -> DataFrame:
+    """Rows with `_mapped`, the value of the report's computed column, looked up once per row."""
+    maps = value_maps.select(F.col("map_name").alias("lookup_map"), F.col("from_value").alias("_src"), F.col("to_value"))
+    source = J.string_value(J.member(F.col("_members"), F.col("lookup_key")))
+    return (
+        kept.withColumn("_src", source)
+        .join(maps, ["lookup_map", "_src"], "left")
+        .withColumn("_mapped", F.when(F.col("_decodable"), F.coalesce("to_value", F.lit(""))))
+        .drop("_src", "to_value")
+    )
+
+
+def _is_lookup_column(key: Column) -> Column:
+    return F.col("lookup_column").isNotNull() & (key == F.col("lookup_column"))
+
+
 def cells(kept: DataFrame, value_maps: DataFrame) -> DataFrame:
-    """Every cell of every report in long form: (report_id, entity_id, position, column_name, cell)."""
-    base = kept.select(
-        "report_id",
-        "entity_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit(1).alias("position"), F.lit(BASE_LABELS[0]).alias("column_name"), F.col("json_data").alias("cell")),
-                F.struct(F.lit(2).alias("position"), F.lit(BASE_LABELS[1]).alias("column_name"), F.date_format("dt_inclusion", "yyyy-MM-dd").alias("cell")),
-                F.struct(F.lit(3).alias("position"), F.lit(BASE_LABELS[2]).alias("column_name"), F.date_format("dt_exclusion", "yyyy-MM-dd").alias("cell")),
-            )
-        ).alias("c"),
-    ).select("report_id", "entity_id", F.col("c.position").alias("position"), "c.column_name", "c.cell")
-    ex = extracted(kept).select("report_id", "entity_id", "position", F.col("key").alias("column_name"), F.col("value").alias("cell"))
-    names = _extras(kept).select("report_id", "entity_id", "position", F.col("key").alias("column_name"))
-    comp = computed(kept, value_maps).join(names, ["report_id", "entity_id", "position"]).select(
-        "report_id", "entity_id", "position", "column_name", F.col("value").alias("cell")
+    """Every cell of every report in long form: (report_id, entity_id, position, column_name, cell).
+
+    One pass over the rows: each row's cells are built as one array (base columns, then the
+    extract keys, the computed column at the positions holding its name) and exploded.
+    """
+    base = [
+        F.struct(F.lit(1).alias("position"), F.lit(BASE_LABELS[0]).alias("column_name"), F.col("json_data").alias("cell")),
+        F.struct(F.lit(2).alias("position"), F.lit(BASE_LABELS[1]).alias("column_name"), F.date_format("dt_inclusion", "yyyy-MM-dd").alias("cell")),
+        F.struct(F.lit(3).alias("position"), F.lit(BASE_LABELS[2]).alias("column_name"), F.date_format("dt_exclusion", "yyyy-MM-dd").alias("cell")),
+    ]
+    extra = F.transform(
+        F.coalesce(F.col("extract_keys"), F.array().cast("array<string>")),
+        lambda k, i: F.struct(
+            (i + len(BASE_LABELS) + 1).alias("position"),
+            k.alias("column_name"),
+            F.when(_is_lookup_column(k), F.col("_mapped")).otherwise(J.value_text(J.member(F.col("_members"), k))).alias("cell"),
+        ),
+    )
+    return (
+        _with_mapped(kept, value_maps)
+        .select("report_id", "entity_id", F.explode(F.concat(F.array(*base), extra)).alias("c"))
+        .select("report_id", "entity_id", F.col("c.position").cast("int").alias("position"), "c.column_name", "c.cell")
     )
-    return base.unionByName(ex).unionByName(comp).withColumn("position", F.col("position").cast("int"))
 
 
 def row_counts(rows: DataFrame, specs: DataFrame) -> DataFrame:
@@ -231,6 +256,49 @@ def wide(report_cells: DataFrame, header: list[str]) -> DataFrame:
     return pivoted.select(*[F.col(f"`{p}`").alias(n) for p, n in zip(positions, unique_names(header))])
 
 
+def export_reports(
+    cells: DataFrame, layout_rows: DataFrame, folder: str, staging: str, fmt: str = "csv", parallel_writes: int = 8
+) -> DataFrame:
+    """Write every report to `<folder>/report_<report_id>`, one folder per report.
+
+    All reports are pivoted in one job to positional columns and kept as a table under
+    `staging`, partitioned by report_id. Each report is then one narrow job: it reads its own
+    partition, names the columns from its header and writes its folder. Headers come from the
+    report definitions (a fixed, small table), so a report without rows still gets one.
+    Returns one row per report: its id, folder and number of rows written.
+    """
+    spark = cells.sparkSession
+    headers: dict[int, list[str]] = {}
+    for r in layout_rows.orderBy("report_id", "position").collect():
+        headers.setdefault(int(r["report_id"]), []).append(r["column_name"])
+    if not headers:
+        return spark.createDataFrame([], "report_id BIGINT, path STRING, rows BIGINT")
+    width = max(len(h) for h in headers.values())
+    positions = list(range(1, width + 1))
+    cells.groupBy("report_id", "entity_id").pivot("position", positions).agg(F.first("cell")).select(
+        "report_id", "entity_id", *[F.col(f"`{p}`").alias(f"c{p}") for p in positions]
+    ).write.mode("overwrite").partitionBy("report_id").parquet(staging)
+    schema = ", ".join(["entity_id STRING", *[f"c{p} STRING" for p in positions], "report_id BIGINT"])
+    staged = spark.read.schema(schema).parquet(staging)
+
+    def write_one(rid: int) -> tuple[int, str]:
+        rows = staged.filter(F.col("report_id") == rid).select(
+            *[F.col(f"c{p}").alias(n) for p, n in zip(positions, unique_names(headers[rid]))]
+        )
+        path = f"{folder.rstrip('/')}/report_{rid}"
+        write_report(rows, path, fmt)
+        return rid, path
+
+    # The per-report jobs are independent; a few run at once so small reports share the cluster.
+    with ThreadPoolExecutor(max_workers=min(parallel_writes, len(headers))) as pool:
+        done = list(pool.map(write_one, sorted(headers)))
+    written = staged.groupBy("report_id").agg(F.count("*").alias("rows"))
+    listing = spark.createDataFrame(done, "report_id BIGINT, path STRING")
+    return listing.join(written, "report_id", "left").select(
+        "report_id", "path", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write one report folder; CSV parts carry a header and fit one spreadsheet sheet each."""
     w = df.write.mode("overwrite").option("maxRecordsPerFile", SHEET_ROWS)

@@ -89,6 +89,40 @@ def test_layout_and_export_round_trip(spark, scratch):
             assert lines[1:] == []
 
 
+def _read_folder(path):
+    rows = []
+    header = None
+    for part in sorted(glob.glob(f"{path}/part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as fh:
+            lines = list(csv.reader(fh))
+        if lines:
+            assert header is None or lines[0] == header
+            header = lines[0]
+            rows.extend(lines[1:])
+    return header, rows
+
+
+def test_export_reports_writes_one_folder_per_report(spark, scratch):
+    lay = R.layout(specs(spark))
+    kept = R.filtered(R.report_rows(lifecycle(spark), specs(spark)))
+    cells = R.cells(kept, maps(spark))
+    out = os.path.join(scratch, "nested", "reports")
+    listing = {r.report_id: (r.path, r.rows) for r in R.export_reports(cells, lay, out, os.path.join(scratch, "wide")).collect()}
+    headers = {}
+    for r in lay.orderBy("report_id", "position").collect():
+        headers.setdefault(r.report_id, []).append(r.column_name)
+    assert set(listing) == set(headers)
+    for rid, (path, n) in listing.items():
+        assert path == os.path.join(out, f"report_{rid}")
+        header, rows = _read_folder(path)
+        assert header == R.unique_names(headers[rid])
+        assert len(rows) == n == cells.filter(F.col("report_id") == rid).select("entity_id").distinct().count()
+    _, rows2 = _read_folder(listing[2][0])
+    by_payload = {r[0]: r for r in rows2}
+    assert by_payload[R1][1:] == ["2026-02-01", "2026-03-01", "bar", "jazz", "Miles Davis - So What"]
+    assert listing[4][1] == 0
+
+
 def test_row_counts(spark):
     counts = {r.report_id: (r.rows, r.dropped, r.undecodable, r.departed) for r in R.row_counts(R.report_rows(lifecycle(spark), specs(spark)), specs(spark)).collect()}
     assert counts[3] == (5, 1, 2, 1) and counts[4] == (0, 0, 0, 0)
