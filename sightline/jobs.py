@@ -205,7 +205,7 @@ def equivalent_payloads(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_population(spark: SparkSession, root: str) -> DataFrame:
     """Entities, records and sightings per snapshot."""
     t = tracker(spark, root)
-    return A.snapshot_population(t.calendar, t.record_days, t.presence_days)
+    return A.snapshot_population(t.calendar, t.presence_days)
 
 
 def approx_snapshot_distinct(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +217,7 @@ def approx_snapshot_distinct(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_churn(spark: SparkSession, root: str) -> DataFrame:
     """Entities entering, leaving and present per snapshot."""
     t = tracker(spark, root)
-    return A.snapshot_churn(t.calendar, t.islands, t.presence_days)
+    return A.snapshot_churn(t.calendar, t.islands)
 
 
 def partial_dumps(spark: SparkSession, root: str) -> DataFrame:

@@ -68,14 +68,18 @@ def heavy_records(sightings: DataFrame, k: int = 10) -> DataFrame:
     return counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).select("dataset", "hash", "count_est")
 
 
-def snapshot_population(cal: DataFrame, rdays: DataFrame, pdays: DataFrame) -> DataFrame:
-    """Per calendar date: distinct entities present, distinct records sighted, all sightings."""
-    ents = pdays.groupBy("dataset", "dump_dt").agg(F.count("*").alias("entities"))
-    recs = rdays.groupBy("dataset", "dump_dt").agg(F.count("*").alias("records"))
+def snapshot_population(cal: DataFrame, pdays: DataFrame) -> DataFrame:
+    """Per calendar date: distinct entities present, distinct records sighted, all sightings.
+
+    Both counts come from one aggregate over the entity days: every sighted record belongs to
+    exactly one entity, so the records of a date are the sum of its entity days' record counts.
+    """
+    per_date = pdays.groupBy("dataset", "dump_dt").agg(
+        F.count("*").alias("entities"), F.sum("n_hashes").alias("records")
+    )
     return (
         cal.select("dataset", "dump_dt", F.col("n_sightings").alias("sightings"))
-        .join(ents, ["dataset", "dump_dt"], "left")
-        .join(recs, ["dataset", "dump_dt"], "left")
+        .join(per_date, ["dataset", "dump_dt"], "left")
         .select(
             "dataset",
             "dump_dt",
@@ -108,27 +112,36 @@ def approx_snapshot_distinct(rdays: DataFrame, emap: DataFrame, k: int = DISTINC
     return per_date.select("dataset", "dump_dt", est.cast("long").alias("entities_est"))
 
 
-def snapshot_churn(cal: DataFrame, isl: DataFrame, pdays: DataFrame) -> DataFrame:
-    """Per calendar date: islands starting, islands ending (exclusion that date), entities present."""
-    entered = isl.groupBy("dataset", F.col("island_start_dt").alias("dump_dt")).agg(F.count("*").alias("entered"))
-    left = (
-        isl.filter(F.col("dt_exclusion").isNotNull())
-        .groupBy("dataset", F.col("dt_exclusion").alias("dump_dt"))
-        .agg(F.count("*").alias("left"))
+def snapshot_churn(cal: DataFrame, isl: DataFrame) -> DataFrame:
+    """Per calendar date: islands starting, islands ending (exclusion that date), entities present.
+
+    Each island is one entry on its first date and one exit on its exclusion date, so one
+    aggregate over the islands gives both counts, and the entities present on a date are the
+    running sum of entries minus exits over the calendar (one row per date).
+    """
+    events = isl.select(
+        "dataset",
+        F.explode(
+            F.array(
+                F.struct(F.col("island_start_dt").alias("dump_dt"), F.lit(1).alias("entered"), F.lit(0).alias("left")),
+                F.struct(F.col("dt_exclusion").alias("dump_dt"), F.lit(0).alias("entered"), F.lit(1).alias("left")),
+            )
+        ).alias("e"),
+    ).filter(F.col("e.dump_dt").isNotNull())
+    per_date = events.groupBy("dataset", F.col("e.dump_dt").alias("dump_dt")).agg(
+        F.sum("e.entered").alias("entered"), F.sum("e.left").alias("left")
     )
-    present = pdays.groupBy("dataset", "dump_dt").agg(F.count("*").alias("present"))
+    running = Window.partitionBy("dataset").orderBy("dump_dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         cal.select("dataset", "dump_dt")
-        .join(entered, ["dataset", "dump_dt"], "left")
-        .join(left, ["dataset", "dump_dt"], "left")
-        .join(present, ["dataset", "dump_dt"], "left")
+        .join(per_date, ["dataset", "dump_dt"], "left")
         .select(
             "dataset",
             "dump_dt",
             F.coalesce("entered", F.lit(0)).cast("long").alias("entered"),
             F.coalesce("left", F.lit(0)).cast("long").alias("left"),
-            F.coalesce("present", F.lit(0)).cast("long").alias("present"),
         )
+        .withColumn("present", F.sum(F.col("entered") - F.col("left")).over(running).cast("long"))
     )
 
 
