@@ -56,22 +56,41 @@ def item_hashes(items: DataFrame) -> DataFrame:
     )
 
 
-def batch_verdicts(delivered: DataFrame) -> DataFrame:
+def batch_stamps(delivered: DataFrame) -> DataFrame:
+    """One row per (batch, dataset, dt, received_at) among the distinct delivered items: item
+    count, invalid item count and first invalid item.
+
+    Rows of a batch normally share their stamps, so this is about one row per batch. It holds
+    all that the batch verdicts and the snapshot calendar need, so neither reads the items again.
+    """
+    return delivered.groupBy("batch_id", "dataset", "dt", "received_at").agg(
+        F.count("*").alias("n_items"),
+        F.sum(F.when(~F.col("valid"), 1).otherwise(0)).cast("long").alias("bad_items"),
+        F.min(F.when(~F.col("valid"), F.col("item_id"))).alias("first_bad_item"),
+    )
+
+
+def verdicts_from_stamps(stamps: DataFrame) -> DataFrame:
     """One row per batch: its stamps, item count, invalid item count and first invalid item.
 
     A batch's dt and received_at are the greatest over its rows, so one unstamped row does not
     unstamp the batch.
     """
-    return delivered.groupBy("batch_id").agg(
+    return stamps.groupBy("batch_id").agg(
         F.max("dataset").alias("dataset"),
         F.max("dt").alias("dt"),
         F.max("received_at").alias("received_at"),
-        F.count("*").alias("n_items"),
-        F.sum(F.when(~F.col("valid"), 1).otherwise(0)).cast("long").alias("bad_items"),
-        F.min(F.when(~F.col("valid"), F.col("item_id"))).alias("first_bad_item"),
+        F.sum("n_items").cast("long").alias("n_items"),
+        F.sum("bad_items").cast("long").alias("bad_items"),
+        F.min("first_bad_item").alias("first_bad_item"),
     )
 
 
+def batch_verdicts(delivered: DataFrame) -> DataFrame:
+    """Per-batch verdicts straight from the distinct delivered items."""
+    return verdicts_from_stamps(batch_stamps(delivered))
+
+
 def quarantine(verdicts: DataFrame) -> DataFrame:
     """Rejected batches: those with at least one invalid item."""
     return verdicts.filter(F.col("bad_items") > 0).select("batch_id", "dataset", "n_items", "bad_items", "first_bad_item")
@@ -107,11 +126,10 @@ def accepted_items(items: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def accepted_dates(items: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Distinct accepted items with only what the snapshot calendar needs: no payload is read."""
-    narrow = items.select("item_id", "batch_id", "dataset", "dt", "received_at").distinct()
-    return narrow.join(_rejected(verdicts), "batch_id", "left_anti").select(
-        "dataset", F.coalesce("dt", "received_at").alias("instant")
+def accepted_stamps(stamps: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Sighting instants of accepted batches with their item counts, from the batch stamps."""
+    return stamps.join(_rejected(verdicts), "batch_id", "left_anti").select(
+        "dataset", F.coalesce("dt", "received_at").alias("instant"), "n_items"
     )
 
 

@@ -51,6 +51,13 @@ def calendar(dated: DataFrame) -> DataFrame:
     return number_calendar(dated.groupBy("dataset", "dump_dt").agg(F.count("*").alias("n_sightings")))
 
 
+def counted_calendar(dated_counts: DataFrame) -> DataFrame:
+    """The calendar from dated instants that carry their number of sightings in `n_items`."""
+    return number_calendar(
+        dated_counts.groupBy("dataset", "dump_dt").agg(F.sum("n_items").cast("long").alias("n_sightings"))
+    )
+
+
 def number_calendar(days: DataFrame) -> DataFrame:
     """Number a dataset's distinct snapshot dates and give each its successor."""
     w = Window.partitionBy("dataset").orderBy("dump_dt")

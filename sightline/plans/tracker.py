@@ -3,8 +3,9 @@
 A `Tracker` starts either from the raw delivery log (`from_items`), deriving records, sightings
 and entity keys on the way, or from stored tables (`from_tables`). Derived DataFrames are built
 lazily and shared, so one query plan contains each step once. Only two small derived tables are
-materialised: the per-batch verdicts (one row per batch) and the snapshot calendar (one row per
-dataset and date), which is broadcast after its size is checked.
+materialised: the per-batch stamps (about one row per batch), from which the verdicts and the
+calendar are derived, and the snapshot calendar (one row per dataset and date), which is
+broadcast after its size is checked.
 """
 
 from __future__ import annotations
@@ -62,16 +63,21 @@ class Tracker:
             by_content=self.by_content if by_content is None else by_content,
         )
         if self.items is not None:
-            t.__dict__["verdicts"] = self.verdicts
+            t.__dict__["stamps"] = self.stamps
         return t
 
     # ----------------------------------------------------------------- ingest
 
+    @cached_property
+    def stamps(self) -> DataFrame:
+        """Per-batch stamps and validity counts, the one place payloads are parsed; kept (about
+        one row per batch) because the verdicts and the calendar are both derived from it."""
+        return I.batch_stamps(I.judged_items(self.items)).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def verdicts(self) -> DataFrame:
-        """Per-batch verdicts, the one place payloads are parsed; kept (one row per batch)
-        because sightings, records and the calendar all filter on them."""
-        return I.batch_verdicts(I.judged_items(self.items)).persist(StorageLevel.MEMORY_AND_DISK)
+        """Per-batch verdicts; sightings, records and the calendar all filter on them."""
+        return I.verdicts_from_stamps(self.stamps)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -119,7 +125,7 @@ class Tracker:
     def calendar(self) -> DataFrame:
         """dataset, dump_dt, dump_id, next_dump_dt, n_sightings."""
         if self.items is not None and self._sightings is None:
-            return L.calendar(L.dated_sightings(I.accepted_dates(self.items, self.verdicts), self.datasets, self.zone))
+            return L.counted_calendar(L.dated_sightings(I.accepted_stamps(self.stamps, self.verdicts), self.datasets, self.zone))
         return L.calendar(self.dated)
 
     @cached_property
