@@ -174,13 +174,20 @@ def payload_changes(presence: DataFrame) -> DataFrame:
 
 
 def version_reverts(presence: DataFrame) -> DataFrame:
-    """Changes back to a day hash the entity had shown on a date before the previous one."""
-    first_seen = presence.groupBy("dataset", "entity_id", "hash").agg(F.min("dump_dt").alias("first_dt"))
-    changes = payload_changes(presence)
+    """Changes back to a day hash the entity had shown on a date before the previous one.
+
+    Both windows are partitioned by the entity (the second also by hash), so they share one
+    shuffle and each holds one entity's presence dates.
+    """
+    by_date = Window.partitionBy("dataset", "entity_id").orderBy("dump_dt")
+    by_hash = Window.partitionBy("dataset", "entity_id", "hash")
     return (
-        changes.join(first_seen.withColumnRenamed("hash", "new_hash"), ["dataset", "entity_id", "new_hash"])
-        .filter(F.col("first_dt") < F.col("prev_dt"))
-        .select("dataset", "entity_id", "dump_dt", "new_hash", "first_dt")
+        presence.select("dataset", "entity_id", "dump_dt", "hash")
+        .withColumn("first_dt", F.min("dump_dt").over(by_hash))
+        .withColumn("prev_dt", F.lag("dump_dt").over(by_date))
+        .withColumn("old_hash", F.lag("hash").over(by_date))
+        .filter(F.col("prev_dt").isNotNull() & (F.col("old_hash") != F.col("hash")) & (F.col("first_dt") < F.col("prev_dt")))
+        .select("dataset", "entity_id", "dump_dt", F.col("hash").alias("new_hash"), "first_dt")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions import json as J
-from sightline.session import configure_for
+from sightline.session import checkpoint_dir, configure_for
 
 BANDS = 24
 ROWS = 8
@@ -49,19 +49,48 @@ def signatures(toks: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFra
     return with_sig.select("dataset", "entity_id", F.posexplode(keys).alias("band", "bucket"))
 
 
-def similar_pairs(toks: DataFrame, threshold: float = 0.7, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Pairs of distinct entities of a dataset with exact Jaccard similarity >= threshold."""
-    sig = signatures(toks, bands, rows)
-    a = sig.select("dataset", "band", "bucket", F.col("entity_id").alias("entity_a"))
-    b = sig.select("dataset", "band", "bucket", F.col("entity_id").alias("entity_b"))
-    cands = a.join(b, ["dataset", "band", "bucket"]).filter(F.col("entity_a") < F.col("entity_b")).select("dataset", "entity_a", "entity_b").distinct()
-    ta = toks.select("dataset", F.col("entity_id").alias("entity_a"), F.col("tokens").alias("ta"))
-    tb = toks.select("dataset", F.col("entity_id").alias("entity_b"), F.col("tokens").alias("tb"))
+def _set_pairs(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """Pairs of distinct token sets of a dataset with exact Jaccard similarity >= threshold."""
+    sig = signatures(sets.withColumnRenamed("set_id", "entity_id"), bands, rows)
+    a = sig.select("dataset", "band", "bucket", F.col("entity_id").alias("set_a"))
+    b = sig.select("dataset", "band", "bucket", F.col("entity_id").alias("set_b"))
+    cands = a.join(b, ["dataset", "band", "bucket"]).filter(F.col("set_a") < F.col("set_b")).select("dataset", "set_a", "set_b").distinct()
+    ta = sets.select("dataset", F.col("set_id").alias("set_a"), F.col("tokens").alias("ta"))
+    tb = sets.select("dataset", F.col("set_id").alias("set_b"), F.col("tokens").alias("tb"))
     inter = F.size(F.array_intersect("ta", "tb"))
     union = F.size(F.array_union("ta", "tb"))
     return (
-        cands.join(ta, ["dataset", "entity_a"])
-        .join(tb, ["dataset", "entity_b"])
-        .select("dataset", "entity_a", "entity_b", (inter.cast("double") / union).alias("similarity"))
+        cands.join(ta, ["dataset", "set_a"])
+        .join(tb, ["dataset", "set_b"])
+        .select("dataset", "set_a", "set_b", (inter.cast("double") / union).alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
+
+
+def similar_pairs(toks: DataFrame, threshold: float = 0.7, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Pairs of distinct entities of a dataset with exact Jaccard similarity >= threshold.
+
+    Entities with identical token sets are grouped first, so the banding runs over distinct sets
+    only and a large group of identical payloads does not fill one bucket. Pairs inside such a
+    group have similarity 1 and are all part of the answer. The keyed tokens and the distinct
+    sets are checkpointed, so the lifecycle behind them is computed once although both sides of
+    the joins read them.
+    """
+    checkpoint_dir(toks.sparkSession)
+    canon = F.array_sort("tokens")
+    keyed = toks.select("dataset", "entity_id", canon.alias("tokens"), F.sha2(F.to_json(canon), 256).alias("set_id")).checkpoint()
+    sets = keyed.groupBy("dataset", "set_id").agg(F.first("tokens").alias("tokens")).checkpoint()
+    members = keyed.select("dataset", "set_id", "entity_id")
+    ma = members.select("dataset", F.col("set_id").alias("set_a"), F.col("entity_id").alias("e1"))
+    mb = members.select("dataset", F.col("set_id").alias("set_b"), F.col("entity_id").alias("e2"))
+    across = (
+        _set_pairs(sets, threshold, bands, rows)
+        .join(ma, ["dataset", "set_a"])
+        .join(mb, ["dataset", "set_b"])
+        .select("dataset", F.least("e1", "e2").alias("entity_a"), F.greatest("e1", "e2").alias("entity_b"), "similarity")
+    )
+    within = (
+        ma.join(mb, (ma["dataset"] == mb["dataset"]) & (ma["set_a"] == mb["set_b"]) & (ma["e1"] < mb["e2"]))
+        .select(ma["dataset"], F.col("e1").alias("entity_a"), F.col("e2").alias("entity_b"), F.lit(1.0).alias("similarity"))
+    )
+    return across.unionByName(within)
