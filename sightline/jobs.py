@@ -272,14 +272,16 @@ def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
     v = t.verdicts.groupBy("dataset").agg(
         F.count("*").alias("batches"), F.sum(F.when(F.col("bad_items") > 0, 1).otherwise(0)).cast("long").alias("rejected_batches")
     )
-    recs = t.records.groupBy("dataset").agg(F.count("*").alias("records")).join(
-        t.sightings.groupBy("dataset").agg(F.count("*").alias("sightings")), "dataset", "full"
-    )
+    recs = t.records.groupBy("dataset").agg(F.count("*").alias("records"))
     ents = L.latest_islands(t.islands).groupBy("dataset").agg(
         F.count("*").alias("entities"), F.sum(F.when(F.col("dt_exclusion").isNull(), 1).otherwise(0)).cast("long").alias("present")
     )
+    # The calendar counts every sighting on its date, so its sum is the dataset's sightings.
     cal = t.calendar.groupBy("dataset").agg(
-        F.count("*").alias("snapshots"), F.min("dump_dt").alias("first_dt"), F.max("dump_dt").alias("last_dt")
+        F.count("dump_dt").alias("snapshots"),
+        F.min("dump_dt").alias("first_dt"),
+        F.max("dump_dt").alias("last_dt"),
+        F.sum("n_sightings").cast("long").alias("sightings"),
     )
     zero = F.lit(0).cast("long")
     counts = ("batches", "rejected_batches", "records", "sightings", "entities", "present", "snapshots")
