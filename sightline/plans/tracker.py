@@ -76,8 +76,9 @@ class Tracker:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """Per-batch verdicts; sightings, records and the calendar all filter on them."""
-        return I.verdicts_from_stamps(self.stamps)
+        """Per-batch verdicts, kept too (one row per batch): sightings, records and the calendar
+        all filter on them."""
+        return I.verdicts_from_stamps(self.stamps).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def quarantine(self) -> DataFrame:
