@@ -23,12 +23,12 @@ from sightline.plans.store import DatasetStore
 from sightline.plans.tracker import Tracker
 from sightline.session import configure, work_folder
 from sightline.sources.json_lines import read_dump_files, write_dump_files
-from sightline.sources.tables import read_table
+from sightline.sources.tables import read_items, read_table
 
 
 def tracker(spark: SparkSession, root: str, **kw) -> Tracker:
     configure(spark)
-    return Tracker.from_items(read_table(spark, root, "dump_items"), read_table(spark, root, "datasets"), **kw)
+    return Tracker.from_items(read_items(spark, root), read_table(spark, root, "datasets"), **kw)
 
 
 # ---------------------------------------------------------------------------- lifecycle
@@ -74,7 +74,7 @@ def entity_history(spark: SparkSession, root: str) -> DataFrame:
 
 def _items(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, root, "dump_items")
+    return read_items(spark, root)
 
 
 def content_hash(spark: SparkSession, root: str) -> DataFrame:
