@@ -142,3 +142,36 @@ def test_heavy_hitters_within_bounds(spark, medium):
                 assert h in got[ds]
         for h, c in got[ds].items():
             assert per_hash[h] >= kth - eps and abs(c - per_hash[h]) <= eps
+
+
+def test_dropout_forecast_beats_base_rate_on_held_out_date(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    present = defaultdict(lambda: defaultdict(set))
+    for r in jobs.daily_presence(spark, root).select("dataset", "entity_id", "dump_id").collect():
+        present[r.dataset][r.dump_id].add(r.entity_id)
+    n_dates = {r.dataset: r.n for r in jobs.snapshot_dates(spark, root).groupBy("dataset").count().withColumnRenamed("count", "n").collect()}
+    rows = {(r.dataset, r.entity_id): (r.p_leave, r.left) for r in jobs.dropout_forecast(spark, root).collect()}
+    want_keys = set()
+    base = {}
+    for ds, n in n_dates.items():
+        if n < 4:
+            continue
+        days = present[ds]
+        want_keys |= {(ds, e) for e in days[n - 1]}
+        seen = gone = 0
+        for i in range(1, n - 1):
+            seen += len(days[i])
+            gone += len(days[i] - days[i + 1])
+        base[ds] = gone / seen
+        for e in days[n - 1]:
+            assert rows[(ds, e)][1] == (e not in days[n])
+    assert set(rows) == want_keys
+
+    def loss(p, y):
+        p = min(max(p, 0.001), 0.999)
+        return -math.log(p) if y else -math.log(1 - p)
+
+    assert all(0.0 <= p <= 1.0 for p, _ in rows.values())
+    model = sum(loss(p, y) for p, y in rows.values()) / len(rows)
+    baseline = sum(loss(base[ds], y) for (ds, _), (_, y) in rows.items()) / len(rows)
+    assert model <= baseline
