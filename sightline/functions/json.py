@@ -7,8 +7,13 @@ run `sightline.session.configure` first so that repeated object keys parse, the
 
 from __future__ import annotations
 
+import decimal
+import json as pyjson
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # JSON kinds, named by the first character of a valid JSON text after leading whitespace.
 KIND_BY_FIRST_CHAR = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -110,8 +115,89 @@ def value_text(value: Column) -> Column:
     )
 
 
+# Texts that may hold a number which the VARIANT parser keeps only as a double: exponent
+# notation, or 38 or more digits. A match inside a string only sends the row to the exact path.
+_INEXACT_NUMBER = r"[0-9][eE]|[0-9.]{38,}"
+
+# Short escapes that Spark's JSON writer uses; other control characters become \uXXXX.
+_SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+
+
+def _quote(s: str) -> str:
+    out = []
+    for ch in s:
+        if ch in _SHORT_ESCAPES:
+            out.append(_SHORT_ESCAPES[ch])
+        elif ord(ch) < 0x20:
+            out.append(f"\\u{ord(ch):04X}")
+        else:
+            out.append(ch)
+    return '"' + "".join(out) + '"'
+
+
+# Beyond this decimal exponent a number is written in scientific form, so a text such as 1e999999
+# does not expand into a million digits. Such numbers never occur on Spark's exact path.
+_PLAIN_EXPONENT_LIMIT = 1000
+
+
+def _number(d: decimal.Decimal) -> str:
+    """Exact decimal digits in plain notation, trailing zeros dropped, as Spark writes decimals."""
+    if d == 0:
+        return "0"
+    n = d.normalize(decimal.Context(prec=len(d.as_tuple().digits) + 1, Emax=decimal.MAX_EMAX, Emin=decimal.MIN_EMIN))
+    if abs(n.adjusted()) > _PLAIN_EXPONENT_LIMIT:
+        return str(n)
+    return format(n, "f")
+
+
+def _dump(v) -> str:
+    if v is None:
+        return "null"
+    if v is True:
+        return "true"
+    if v is False:
+        return "false"
+    if isinstance(v, decimal.Decimal):
+        return _number(v)
+    if isinstance(v, str):
+        return _quote(v)
+    if isinstance(v, list):
+        return "[" + ",".join(_dump(x) for x in v) + "]"
+    # Object keys in UTF-16 code unit order, the order Spark writes VARIANT objects in.
+    keys = sorted(v, key=lambda k: k.encode("utf-16-be"))
+    return "{" + ",".join(_quote(k) + ":" + _dump(v[k]) for k in keys) + "}"
+
+
+def _refuse_constant(name: str):
+    raise ValueError(name)
+
+
+def canonical_text(text: str) -> str | None:
+    """The canonical text of one JSON value with every number kept exact; None if invalid."""
+    try:
+        value = pyjson.loads(
+            text, parse_float=decimal.Decimal, parse_int=decimal.Decimal, parse_constant=_refuse_constant, object_pairs_hook=dict
+        )
+        return _dump(value)
+    except (ValueError, RecursionError, ArithmeticError):
+        return None
+
+
+@F.pandas_udf(T.StringType())
+def _canonical_exact(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: canonical_text(t) if isinstance(t, str) else None)
+
+
 def canonical(text: Column | str) -> Column:
     """A canonical text of a JSON value: keys sorted, escapes resolved, last duplicate key kept,
-    numbers by value. Two payloads get equal canonical texts exactly when they hold the same
-    JSON value; strings keep their code points, so NFC and NFD forms stay different."""
-    return F.to_json(parse(text))
+    numbers by exact decimal value. Two payloads get equal canonical texts exactly when they hold
+    the same JSON value; strings keep their code points, so NFC and NFD forms stay different.
+
+    Spark's VARIANT keeps numbers in exponent notation or with 38 or more digits as doubles,
+    which would make 1e0 differ from 1 and round long numbers. Only texts that may hold such a
+    number go through an Arrow-batched Python step that writes the same canonical form with exact
+    decimals; every other row stays in Spark's own parser. The UDF receives NULL for those rows.
+    """
+    t = _col(text)
+    inexact = t.rlike(_INEXACT_NUMBER)
+    return F.when(inexact, _canonical_exact(F.when(inexact, t))).otherwise(F.to_json(parse(t)))

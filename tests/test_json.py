@@ -32,10 +32,21 @@ def test_canonical_equality(spark):
         ("9007199254740993", "9007199254740992", False),
         ('"é"', '"é"', False),
         ('[1,2]', '[2,1]', False),
+        # Exponent notation and long numbers compare by exact decimal value.
+        ("1e0", "1", True),
+        ('{"n":1E2,"m":[2.50]}', '{"m":[2.5],"n":100}', True),
+        ("0.1e-3", "0.0001", True),
+        ("-0e5", "0", True),
+        ("123456789012345678901234567890123456789", "123456789012345678901234567890123456788", False),
+        ("1.2345678901234567890123456789012345678901e5", "123456.78901234567890123456789012345678901", True),
+        ("1.2345678901234567890123456789012345678901e5", "123456.789012345678901234567890123456789", False),
+        ("1e400", '"Infinity"', False),
+        ('{"t":"e5 1e0"}', '{"t":"e5 1e0"}', True),
+        ('{"\\ud83d\\ude00":1,"\\uffff":2,"k\\n":3}', '{"k\\n":3,"\\uffff":2,"\\ud83d\\ude00":1e0}', True),
     ]
     df = spark.createDataFrame(pairs, "a string, b string, same boolean")
-    got = df.select("same", (J.canonical("a") == J.canonical("b")).alias("eq")).collect()
-    assert all(r.same == r.eq for r in got)
+    got = df.select("a", "b", "same", (J.canonical("a") == J.canonical("b")).alias("eq")).collect()
+    assert [(r.a, r.b) for r in got if r.same != r.eq] == []
 
 
 def test_value_text_shapes(spark):
