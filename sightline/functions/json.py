@@ -188,6 +188,39 @@ def _canonical_exact(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: canonical_text(t) if isinstance(t, str) else None)
 
 
+def member_tokens_text(text: str, skip: str) -> list[str] | None:
+    """`key=<canonical value>` for each top-level member of an object except `skip` and `uid`,
+    with numbers exact; None for anything but an object."""
+    try:
+        value = pyjson.loads(
+            text, parse_float=decimal.Decimal, parse_int=decimal.Decimal, parse_constant=_refuse_constant, object_pairs_hook=dict
+        )
+        if not isinstance(value, dict):
+            return None
+        return [f"{k}={_dump(v)}" for k, v in value.items() if k != skip and k != "uid"]
+    except (ValueError, RecursionError, ArithmeticError):
+        return None
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _member_tokens_exact(texts: pd.Series, skips: pd.Series) -> pd.Series:
+    return pd.Series(
+        [member_tokens_text(t, s if isinstance(s, str) else "") if isinstance(t, str) else None for t, s in zip(texts, skips)],
+        dtype=object,
+    )
+
+
+def member_tokens(text: Column | str, skip: Column) -> Column:
+    """Member tokens of an object payload: `key=<canonical value>` per top-level member except
+    the key named by `skip` and `uid`, canonical as in `canonical`; NULL for non-objects."""
+    t = _col(text)
+    skip_key = F.coalesce(skip, F.lit(""))
+    kept = F.map_filter(top_level(parse(t)), lambda k, v: (k != skip_key) & (k != F.lit("uid")))
+    fast = F.array_distinct(F.transform(F.map_entries(kept), lambda e: F.concat(e["key"], F.lit("="), F.to_json(e["value"]))))
+    inexact = t.rlike(_INEXACT_NUMBER)
+    return F.when(inexact, _member_tokens_exact(F.when(inexact, t), skip_key)).otherwise(fast)
+
+
 def canonical(text: Column | str) -> Column:
     """A canonical text of a JSON value: keys sorted, escapes resolved, last duplicate key kept,
     numbers by exact decimal value. Two payloads get equal canonical texts exactly when they hold

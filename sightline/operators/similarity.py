@@ -30,9 +30,7 @@ ROWS = 8
 def tokens(rows: DataFrame, datasets: DataFrame) -> DataFrame:
     """(dataset, entity_id, tokens) for object payloads with at least one token."""
     configure_for(rows)
-    members = J.top_level(J.parse("json_data"))
-    kept = F.map_filter(members, lambda k, v: (k != F.coalesce(F.col("key_field"), F.lit(""))) & (k != F.lit("uid")))
-    toks = F.array_distinct(F.transform(F.map_entries(kept), lambda e: F.concat(e["key"], F.lit("="), F.to_json(e["value"]))))
+    toks = J.member_tokens("json_data", F.col("key_field"))
     return (
         rows.join(datasets.select("dataset", "key_field"), "dataset", "left")
         .select("dataset", "entity_id", toks.alias("tokens"))

@@ -64,3 +64,15 @@ def test_pairs_match_brute_force(spark):
     assert {k for k, v in want.items() if v >= 0.8} <= set(got)
     assert got[("reg", "d1", "d2")] == 1.0 and got[("reg", "d1", "k1")] == 1.0 and ("reg", "d1", "f1") not in got
     assert not any(k[0] == "reg" and k[2].startswith("o") for k in got)
+
+
+def test_numbers_in_tokens_compare_by_value(spark):
+    rows = [("reg", "a", '{"n":1e2,"s":"x","t":2.50}'), ("reg", "b", '{"n":100,"s":"x","t":2.5}'), ("reg", "c", '{"n":1e1,"s":"x","t":2.5}')]
+    life = spark.createDataFrame(rows, LIFE)
+    regs = datasets(spark, [("reg", "R", "UTC", None, True, 100)])
+    toks = {r.entity_id: sorted(r.tokens) for r in S.tokens(life, regs).collect()}
+    assert toks["a"] == toks["b"] == ["n=100", "s=\"x\"", "t=2.5"]
+    got = {(r.entity_a, r.entity_b): r.similarity for r in S.similar_pairs(S.tokens(life, regs), threshold=0.5).collect()}
+    assert got[("a", "b")] == 1.0
+    # Banding finds pairs of similarity 0.5 only now and then; when found, the value is exact.
+    assert ("a", "c") not in got or abs(got[("a", "c")] - 0.5) < 1e-12
