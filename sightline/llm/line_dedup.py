@@ -10,12 +10,17 @@ lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.tables import stored
 
 MIN_LINES = 2
+LONG_LINE = 20  # words; such a line is worth removing on its own
+
+
+def _is_long(line: Column, words: int) -> Column:
+    return F.size(F.split(F.trim(line), r"[\x20\x09-\x0D]+")) >= words
 
 
 def _ranked(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -40,9 +45,10 @@ def _extended(ranked: DataFrame, by: int) -> DataFrame:
     ).filter("next IS NOT NULL")
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE) -> DataFrame:
     """(doc_id, line): every line, counted from 0, inside a later copy of a run of `min_lines` or more.
 
+    A single line is a run too if it has at least `long_line` words.
     The first copy is the one with the smallest doc_id, then the earliest in its document, so the
     first occurrence of every line stays. Lines compare by a 128-bit digest.
     """
@@ -51,16 +57,20 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         lambda x: F.trim(F.translate(x["text"], "\t\r\x0b\x0c", "    ")) != "",
     )
     rows = docs.select(
-        "doc_id", F.posexplode(F.transform(lines, lambda x: F.struct(x["line"], F.unhex(F.md5(x["text"])).alias("id"))))
-    ).select("doc_id", "pos", "col.line", "col.id")
+        "doc_id", F.posexplode(F.transform(lines, lambda x: F.struct(x["line"], F.unhex(F.md5(x["text"])).alias("id"), _is_long(x["text"], long_line).alias("long")))),
+    ).select("doc_id", "pos", "col.*")
+    rows = stored(rows, "lines")
 
     ranked, length = _ranked(rows, ["id"]), 1
+    repeated = ranked.filter(F.struct("doc_id", "pos") != F.col("first")).select("doc_id", "pos")
+    alone = repeated.join(rows.filter("long"), ["doc_id", "pos"], "left_semi")
     while length < min_lines:
         step = min(length, min_lines - length)
         ranked, length = _ranked(_extended(ranked, step), ["rank", "next"]), length + step
 
     later = ranked.filter(F.struct("doc_id", "pos") != F.col("first")).select("doc_id", F.col("pos").alias("start"))
     covered = later.select("doc_id", F.explode(F.sequence("start", F.col("start") + min_lines - 1)).alias("pos"))
+    covered = covered.unionByName(alone)
     return rows.join(covered.distinct(), ["doc_id", "pos"], "left_semi").select("doc_id", "line")
 
 
