@@ -150,7 +150,10 @@ CELL = "owner string, start bigint, anchor bigint, place int, gram int, bytes bi
 
 
 def _cells(docs: DataFrame, least: int, gram: int) -> DataFrame:
-    """The cells of anchors that occur twice or more, each with its document and start there."""
+    """The cells of anchors that occur twice or more, each with its document and start there.
+
+    A periodic stretch can repeat its own strings, so it is a cell even if no other has its anchor.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -166,7 +169,8 @@ def _cells(docs: DataFrame, least: int, gram: int) -> DataFrame:
             )
 
     found = stored(docs.mapInArrow(find, "owner string, start bigint, size bigint, place int, anchor bigint"), "anchors")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    met = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("place").alias("least_place"))
+    shared = met.filter("n > 1 OR least_place < 0").select("anchor")
     wanted = found.join(shared, "anchor").groupBy("owner").agg(F.collect_list(F.struct("start", "size", "place", "anchor")).alias("cells"))
     return docs.join(wanted, "owner").select("owner", "text", F.explode("cells").alias("c")).select(
         "owner", "c.start", "c.anchor", "c.place", F.lit(gram).alias("gram"),
