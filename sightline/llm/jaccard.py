@@ -31,6 +31,7 @@ FREQUENT = 1e-3  # of all texts; there are at most 1000 times the mean set size
 LARGEST_SMALL = 24
 SALTS = 64
 BROADCAST_ROWS = 2_000_000
+PARITY_WORDS = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -143,8 +144,17 @@ def _signatures(values: np.ndarray, frequent: np.ndarray, boundary: int) -> tupl
     return listed, rare
 
 
+def _parity(values: np.ndarray) -> np.ndarray:
+    """Bits that tell for each of 1024 hash buckets whether it holds an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their bits differ in places.
+    """
+    bits = np.bincount((values >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(docs: DataFrame) -> DataFrame:
-    """Per document its set size, a digest of the set, and the signatures it is listed under."""
+    """Per document its set size, a digest and parity bits of the set, and the signatures it is listed under."""
     shipped = docs.sparkSession.sparkContext.broadcast(corpus_profile(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,14 +167,15 @@ def _profiles(docs: DataFrame) -> DataFrame:
                     part.column("doc_id").cast(pa.int64()),
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array(digests.view(np.int64)),
+                    pa.array([_parity(x) for x in sets], pa.list_(pa.int64())),
                     pa.array([rare for _, rare in signatures], pa.int32()),
                     pa.array([x.view(np.int64) for x, _ in signatures], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "size", "digest", "rare", "listed"],
+                ["doc_id", "size", "digest", "parity", "rare", "listed"],
             )
 
-    rows = docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, size bigint, digest bigint, rare int, listed array<bigint>")
-    return stored(rows, "shingles")
+    schema = "doc_id bigint, size bigint, digest bigint, parity array<bigint>, rare int, listed array<bigint>"
+    return stored(docs.select("doc_id", "text").mapInArrow(run, schema), "shingles")
 
 
 MEMBER = ["digest", "doc_id", "size", "at"]
@@ -211,10 +222,11 @@ def _first_of_each(lists: DataFrame, keep_single: Column) -> DataFrame:
             heads[:, head < 0] = first[:, None]
         lone = new_list[:n] & new_list[1 : n + 1]
         keep = new_set[:n] & (~lone | single)
-        columns = [*rows[:, keep], *heads[2:, keep]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*names, *(f"first_{c}" for c in MEMBER)])
+        columns = [*rows[:, keep], *heads[3:, keep]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], returned)
 
-    schema = ", ".join(f"{c} bigint" for c in [*names, *(f"first_{c}" for c in MEMBER)])
+    returned = [*names, *(f"first_{c}" for c in MEMBER[1:])]
+    schema = ", ".join(f"{c} bigint" for c in returned)
     ordered = lists.withColumn("single", keep_single).repartition("signature", "salt").sortWithinPartitions("signature", "salt", "digest", "doc_id")
     return ordered.mapInArrow(run, schema)
 
@@ -226,25 +238,39 @@ def _can_link(a: str, b: str) -> Column:
     return F.least(*left) * (100 + SHARE) >= SHARE * (sizes[0] + sizes[1])
 
 
-def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents whose sets are similar enough, from their whole texts."""
-    pairs = stored(pairs.distinct(), "pairs")
+def _small(ids: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it has few enough rows; otherwise its join shuffles."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
+def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents whose sets are similar enough, from their whole texts.
+
+    Parity bits first rule out pairs that differ in too many shingles.
+    """
+    bits = profiles.select(F.struct("size", "parity").alias("own"), "doc_id")
+    known = pairs.distinct().join(bits.select(F.col("doc_id").alias("a"), F.col("own").alias("x")), "a").join(
+        bits.select(F.col("doc_id").alias("b"), F.col("own").alias("y")), "b"
+    )
+    differ = F.aggregate(
+        F.zip_with("x.parity", "y.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    )
+    total = F.col("x.size") + F.col("y.size")
+    pairs = stored(known.filter(differ * (100 + SHARE) <= total * (100 - SHARE)).select("a", "b").distinct(), "pairs")
     wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = [x.view(np.int64) for x in shingle_sets(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "values"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(_small(wanted), "id", "left_semi")
     sets = stored(texts.mapInArrow(run, "id bigint, values array<bigint>"), "sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("values").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("values").alias("y")), "b"
     )
     shared = F.size(F.array_intersect("x", "y"))
-    return stored(both.filter(shared * (100 + SHARE) >= SHARE * (F.size("x") + F.size("y"))).select("a", "b"), "links")
+    return stored(both.filter(shared * (100 + SHARE) >= SHARE * (F.size("x") + F.size("y"))).select("a", "b").distinct(), "links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -269,18 +295,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     members = stored(_first_of_each(lists, F.col("salt") >= 0), "members")
     firsts = members.filter("salt >= 0 AND doc_id = first_doc_id").select("signature", F.lit(-1).cast("long").alias("salt"), *MEMBER)
-    stars = members.unionByName(_first_of_each(firsts, F.lit(False))).filter("digest <> first_digest" ).filter(_can_link("", "first_"))
-    links = _links(stars.select(F.least("doc_id", "first_doc_id").alias("a"), F.greatest("doc_id", "first_doc_id").alias("b")), docs)
+    stars = members.unionByName(_first_of_each(firsts, F.lit(False))).filter("doc_id <> first_doc_id").filter(_can_link("", "first_"))
+    links = _links(stars.select(F.least("doc_id", "first_doc_id").alias("a"), F.greatest("doc_id", "first_doc_id").alias("b")), profiles, docs)
     components = stored(connected_components(links), "components")
 
-    placed = members.join(components, members["doc_id"] == components["node"], "left").select(
-        "signature", *MEMBER, F.coalesce("component", "doc_id").alias("component")
+    listed = ["signature", *MEMBER[1:]]
+    placed = members.join(_small(components), members["doc_id"] == components["node"], "left").select(
+        *listed, F.coalesce("component", "doc_id").alias("component")
     )
     mixed_lists = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     placed = stored(placed.join(mixed_lists.select("signature"), "signature"), "across")
-    other = placed.select("signature", *[F.col(c).alias(f"other_{c}") for c in [*MEMBER, "component"]])
+    other = placed.select("signature", *[F.col(c).alias(f"other_{c}") for c in [*MEMBER[1:], "component"]])
     across = placed.join(other, "signature").filter("component < other_component").filter(_can_link("", "other_"))
-    more = _links(across.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")), docs)
+    more = _links(across.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")), profiles, docs)
 
     final = connected_components(links.unionByName(more).unionByName(same))
     return profiles.join(final, profiles["doc_id"] == final["node"], "left").select(
