@@ -31,7 +31,8 @@ FREQUENT = 1e-3  # of all texts; there are at most 1000 times the mean set size
 LARGEST_SMALL = 24
 SALTS = 64
 BROADCAST_ROWS = 2_000_000
-PARITY_WORDS = 16
+BUCKETS = 1024
+COUNTED_FROM = 600  # shingles; the parity bits of larger sets say little
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -144,37 +145,41 @@ def _signatures(values: np.ndarray, frequent: np.ndarray, boundary: int) -> tupl
     return listed, rare
 
 
-def _parity(values: np.ndarray) -> np.ndarray:
-    """Bits that tell for each of 1024 hash buckets whether it holds an odd number of shingles.
+def _bucket_digest(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each hash bucket holds an odd number of shingles, as bits, and for large sets the numbers.
 
-    Two sets differ in at least as many shingles as their bits differ in places.
+    Two sets differ in at least as many shingles as their bits differ in places, and in at least as
+    many as their numbers differ in all.
     """
-    bits = np.bincount((values >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    counts = np.bincount((values >> np.uint64(54)).astype(np.int64), minlength=BUCKETS)
+    numbers = np.minimum(counts, 127).astype(np.int8) if len(values) > COUNTED_FROM else np.zeros(0, np.int8)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64), numbers
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """Per document its set size, a digest and parity bits of the set, and the signatures it is listed under."""
+    """Per document its set size, a digest and bucket digests of the set, and the signatures it is listed under."""
     shipped = docs.sparkSession.sparkContext.broadcast(corpus_profile(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = shingle_sets(part.column("text"))
             signatures = [_signatures(x, *shipped.value) for x in sets]
+            buckets = [_bucket_digest(x) for x in sets]
             digests = np.array([mixed(x + np.uint64(len(x))).sum(dtype=np.uint64) for x in sets], np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").cast(pa.int64()),
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array(digests.view(np.int64)),
-                    pa.array([_parity(x) for x in sets], pa.list_(pa.int64())),
+                    pa.array([bits for bits, _ in buckets], pa.list_(pa.int64())),
+                    pa.array([numbers for _, numbers in buckets], pa.list_(pa.int8())),
                     pa.array([rare for _, rare in signatures], pa.int32()),
                     pa.array([x.view(np.int64) for x, _ in signatures], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "size", "digest", "parity", "rare", "listed"],
+                ["doc_id", "size", "digest", "parity", "numbers", "rare", "listed"],
             )
 
-    schema = "doc_id bigint, size bigint, digest bigint, parity array<bigint>, rare int, listed array<bigint>"
+    schema = "doc_id bigint, size bigint, digest bigint, parity array<bigint>, numbers array<tinyint>, rare int, listed array<bigint>"
     return stored(docs.select("doc_id", "text").mapInArrow(run, schema), "shingles")
 
 
@@ -246,17 +251,18 @@ def _small(ids: DataFrame) -> DataFrame:
 def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose sets are similar enough, from their whole texts.
 
-    Parity bits first rule out pairs that differ in too many shingles.
+    Bucket digests first rule out pairs that differ in too many shingles.
     """
-    bits = profiles.select(F.struct("size", "parity").alias("own"), "doc_id")
+    bits = profiles.select(F.struct("size", "parity", "numbers").alias("own"), "doc_id")
     known = pairs.distinct().join(bits.select(F.col("doc_id").alias("a"), F.col("own").alias("x")), "a").join(
         bits.select(F.col("doc_id").alias("b"), F.col("own").alias("y")), "b"
     )
-    differ = F.aggregate(
-        F.zip_with("x.parity", "y.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
-    )
+    added = lambda parts: F.aggregate(parts, F.lit(0), lambda total, n: total + F.coalesce(n, F.lit(0)))
+    odd = added(F.zip_with("x.parity", "y.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))))
+    apart = added(F.zip_with("x.numbers", "y.numbers", lambda x, y: F.abs(x.cast("int") - y)))
+    possible = lambda differ: differ * (100 + SHARE) <= total * (100 - SHARE)
     total = F.col("x.size") + F.col("y.size")
-    pairs = stored(known.filter(differ * (100 + SHARE) <= total * (100 - SHARE)).select("a", "b").distinct(), "pairs")
+    pairs = stored(known.filter(possible(odd)).filter(possible(apart)).select("a", "b").distinct(), "pairs")
     wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,7 +146,7 @@ def anchors(data: np.ndarray, borders: np.ndarray, least: int, gram: int) -> tup
     return first, stop, place_of, hashes[place[first]]
 
 
-CELL = "owner string, start bigint, anchor bigint, place int, gram int, bytes binary"
+CELL = "owner string, start bigint, anchor bigint, place int, gram int, copies bigint, bytes binary"
 
 
 def _cells(docs: DataFrame, least: int, gram: int) -> DataFrame:
@@ -173,7 +173,7 @@ def _cells(docs: DataFrame, least: int, gram: int) -> DataFrame:
     shared = met.filter("n > 1 OR least_place < 0").select("anchor")
     wanted = found.join(shared, "anchor").groupBy("owner").agg(F.collect_list(F.struct("start", "size", "place", "anchor")).alias("cells"))
     return docs.join(wanted, "owner").select("owner", "text", F.explode("cells").alias("c")).select(
-        "owner", "c.start", "c.anchor", "c.place", F.lit(gram).alias("gram"),
+        "owner", "c.start", "c.anchor", "c.place", F.lit(gram).alias("gram"), F.lit(1).cast("long").alias("copies"),
         F.substring(F.col("text"), F.col("c.start").cast("int") + 1, F.col("c.size").cast("int")).alias("bytes"),
     )
 
@@ -191,10 +191,10 @@ def _split(cells: DataFrame, least: int) -> DataFrame:
                 for low, high, place, size in halves:
                     if low <= high:
                         anchor = int.from_bytes(hashlib.md5(data[place : place + size]).digest()[:8], "little", signed=True)
-                        rows.append((cell["cell"], low, anchor, place - low, size, data[low : high + least]))
-            columns = list(zip(*rows)) or [[]] * 6
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["owner", "start", "anchor", "place", "gram", "bytes"])
+                        rows.append((cell["cell"], low, anchor, place - low, size, cell["copies"], data[low : high + least]))
+            columns = list(zip(*rows)) or [[]] * 7
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["owner", "start", "anchor", "place", "gram", "copies", "bytes"])
 
     return cells.mapInArrow(run, CELL)
 
@@ -229,7 +229,7 @@ def _repeated(cells: DataFrame, least: int) -> DataFrame:
     """(owner, low, high): runs of starts of repeated strings, counted from the owner's start."""
     uses = stored(cells.withColumn("cell", F.md5(F.concat(F.col("anchor").cast("string").cast("binary"), "bytes"))), "cells")
     distinct = stored(
-        uses.groupBy("cell", "anchor", "place", "gram", "bytes").agg(F.count("*").alias("copies")), "distinct-cells"
+        uses.groupBy("cell", "anchor", "place", "gram", "bytes").agg(F.sum("copies").alias("copies")), "distinct-cells"
     )
     sizes = distinct.groupBy("anchor").agg(
         F.count("*").alias("n"), F.sum(F.octet_length("bytes")).alias("size"), F.min("place").alias("least_place")
