@@ -119,37 +119,86 @@ class DatasetStore:
 
     # ------------------------------------------------------------------ ingest
 
-    def _known_batches(self, lo: int, hi: int) -> DataFrame:
-        s = self.table("sightings").filter(F.col("batch_id").between(lo, hi)).select("batch_id")
-        q = self.table("quarantine").filter(F.col("batch_id").between(lo, hi)).select("batch_id")
-        return s.unionByName(q).distinct()
+    def _rows_of(self, lo: int, hi: int) -> DataFrame:
+        """Positions (batch_id, item_id) of stored rows, accepted or quarantined, between two batches."""
+        stored = [self.table(t).filter(F.col("batch_id").between(lo, hi)) for t in ("sightings", "quarantine")]
+        return stored[0].select("batch_id", "item_id").unionByName(stored[1].select("batch_id", "item_id")).distinct()
 
-    def ingest(self, items: DataFrame) -> dict:
-        """Validate, quarantine and store a delivery of items; replay-safe and all-or-nothing per
-        batch. Returns counts of what was written."""
+    def unseen(self, items: DataFrame) -> DataFrame:
+        """The delivered rows that are not stored yet."""
         bounds = items.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+        known = self._rows_of(bounds["lo"] or 0, bounds["hi"] or 0)
+        return items.select(*I.ITEM_COLUMNS).join(known, ["batch_id", "item_id"], "left_anti")
+
+    def _delivered_again(self, batches: DataFrame) -> DataFrame:
+        """The stored rows of some batches in the form in which they were delivered."""
+        texts = self.table("records").select("dataset", "hash", "json_data")
+        sights = self.table("sightings").join(batches, "batch_id", "left_semi").join(texts, ["dataset", "hash"])
+        accepted = sights.withColumn("dt", F.col("instant")).withColumn("received_at", F.col("instant"))
+        rejected = self.table("quarantine").join(batches, "batch_id", "left_semi")
+        return accepted.select(*I.ITEM_COLUMNS).unionByName(rejected.select(*I.ITEM_COLUMNS))
+
+    def _rebuild_records(self, texts: DataFrame, sights: DataFrame) -> None:
+        """Rewrite the records that still have sightings, each with its smallest position."""
+        first = F.min(F.struct("batch_id", "item_id", "page_number")).alias("first")
+        firsts = sights.groupBy("dataset", "hash").agg(first)
+        records = texts.select("dataset", "hash", "json_data").join(firsts, ["dataset", "hash"]).select(
+            "dataset", "hash", "json_data", F.col("first.page_number").alias("page_number"),
+            F.col("first.item_id").alias("first_item"), F.col("first.batch_id").alias("first_batch"),
+        )
+        self._rewrite(records, "records")
+        self.register_views()
+
+    def _settle(self) -> None:
+        """Take back the sightings of batches that are in quarantine: a late row made them invalid."""
+        rejected = self.table("quarantine").select("batch_id").distinct()
+        sights = self.table("sightings")
+        if sights.join(rejected, "batch_id", "left_semi").limit(1).count():
+            left = sights.join(rejected, "batch_id", "left_anti")
+            self._rebuild_records(self.table("records"), left)
+            self._rewrite(left, "sightings")
+            self.register_views()
+
+    def ingest(self, items: DataFrame) -> dict:
+        """Validate, quarantine and store a delivery of items, in any order and any split.
+
+        Rows already stored add nothing. When more rows of a stored batch arrive, the batch is
+        judged again as a whole, and a record seen earlier in the log than before gets its new
+        first position. Quarantine is written before records and records before sightings, so a
+        repeated run completes one that was interrupted. Returns counts of what was written.
+        """
+        nothing = {"batches": 0, "records": 0, "sightings": 0, "quarantined": 0}
+        self._settle()
+        fresh = self.unseen(items).checkpoint()
+        bounds = fresh.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
         if bounds["lo"] is None:
-            return {"batches": 0, "records": 0, "sightings": 0, "quarantined": 0}
-        fresh = items.join(self._known_batches(bounds["lo"], bounds["hi"]), "batch_id", "left_anti")
-        verdicts = I.batch_verdicts(I.judged_items(fresh)).checkpoint()
-        if verdicts.limit(1).count() == 0:
-            return {"batches": 0, "records": 0, "sightings": 0, "quarantined": 0}
-        quarantined = I.quarantined_rows(I.delivered_items(fresh.join(I.quarantine(verdicts).select("batch_id"), "batch_id", "left_semi")), verdicts)
-        accepted = I.accepted_items(fresh, verdicts).checkpoint()
-
-        new_records = I.records(fresh, verdicts).join(self.table("records").select("dataset", "hash"), ["dataset", "hash"], "left_anti")
-        counts = {
-            "batches": verdicts.count(),
-            "quarantined": quarantined.select("batch_id").distinct().count(),
-        }
-        self._write(quarantined, "quarantine")
-        new_records = new_records.checkpoint()
-        counts["records"] = new_records.count()
+            return nothing
+        known = self._rows_of(bounds["lo"], bounds["hi"])
+        split = fresh.select("batch_id").distinct().join(known, "batch_id", "left_semi").checkpoint()
+        whole = fresh.unionByName(self._delivered_again(split)).checkpoint() if split.limit(1).count() else fresh
+        verdicts = I.batch_verdicts(I.judged_items(whole)).checkpoint()
+
+        rejected = I.quarantined_rows(I.delivered_items(whole.join(I.quarantine(verdicts).select("batch_id"), "batch_id", "left_semi")), verdicts)
+        held = self.table("quarantine").select("batch_id", "item_id")
+        rejected = rejected.join(held, ["batch_id", "item_id"], "left_anti").checkpoint()
+        self._write(rejected, "quarantine")
+
+        found = I.records(fresh, verdicts).checkpoint()
+        stored = self.table("records")
+        new_records = found.join(stored.select("dataset", "hash"), ["dataset", "hash"], "left_anti").checkpoint()
         self._write(new_records, "records")
-        sights = I.sightings(accepted)
-        counts["sightings"] = sights.count()
+        sights = I.sightings(I.accepted_items(fresh, verdicts)).checkpoint()
+        before = stored.select("dataset", "hash", F.struct("first_batch", "first_item").alias("was"))
+        if found.join(before, ["dataset", "hash"]).filter(F.struct("first_batch", "first_item") < F.col("was")).limit(1).count():
+            self._rebuild_records(self.table("records"), self.table("sightings").unionByName(sights))
         self._write(sights, "sightings")
-        return counts
+        self._settle()
+        return {
+            "batches": verdicts.count(),
+            "records": new_records.count(),
+            "sightings": sights.count(),
+            "quarantined": rejected.select("batch_id").distinct().count(),
+        }
 
     # ------------------------------------------------------------------ entities
 
@@ -171,11 +220,11 @@ class DatasetStore:
         recs, sights, keys = self.table("records"), self.table("sightings"), self.table("entity_keys")
         report = P.deletion_report(requests, recs, sights).checkpoint()
         req = requests.select("dataset", "hash").distinct().checkpoint()
-        if report.filter("found").limit(1).count():
-            self._rewrite(P.without_deleted(recs, req), "records")
-            self._rewrite(P.without_deleted(sights, req), "sightings")
-            self._rewrite(P.without_deleted(keys, req), "entity_keys")
-            self.register_views()
+        # Each table is judged on its own, so a repeated run completes one that was interrupted.
+        for table, rows in (("sightings", sights), ("entity_keys", keys), ("records", recs)):
+            if rows.join(req, ["dataset", "hash"], "left_semi").limit(1).count():
+                self._rewrite(P.without_deleted(rows, req), table)
+        self.register_views()
         return report
 
     # ------------------------------------------------------------------ cache
