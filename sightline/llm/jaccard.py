@@ -6,8 +6,10 @@ instead: with the shingles of every set in one common order, similar sets share
 ones. A cost estimate from the corpus places the boundary between small and large.
 
 Very frequent shingles come last in the order, so lists stay short except for sets made of such
-shingles, the copies of one text. There each list first links its members to one of them; pairs
-within a component need no further look, and only pairs across components are compared.
+shingles, the copies of one text. There each list names one of its members as its head. Each text is
+compared with the head that it shares most lists with. Pairs within a component need no further look:
+a first pass over the others takes a few partners in each long list, which joins most of what is left
+of large groups, and a second pass compares every pair that is still apart.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ SHARE = 75  # per cent of the union that the intersection must reach
 FREQUENT = 1e-3  # of all texts; there are at most 1000 times the mean set size of such shingles
 LARGEST_SMALL = 24
 SALTS = 64
+PARTNERS = 8  # about so many partners of each list serve in the first pass across components
 BROADCAST_ROWS = 2_000_000
 BUCKETS = 1024
 COUNTED_FROM = 600  # shingles; the parity bits of larger sets say little
@@ -189,10 +192,10 @@ MEMBER = ["digest", "doc_id", "size", "at"]
 def _first_of_each(lists: DataFrame, keep_single: Column) -> DataFrame:
     """Add to each member of a list the list's first member; equal sets count as one member.
 
-    `lists` comes sorted by signature, salt and digest within each partition, and is read once from
-    front to back. Members that are alone in their list are dropped unless `keep_single` holds.
+    The first member is the one with the fewest shingles of its own, so it is the likeliest to be
+    similar to the others. Lists are sorted within each partition and read once from front to back. Members that are alone in their list are dropped unless `keep_single` holds.
     """
-    names = ["signature", "salt", *MEMBER]
+    names = ["signature", "salt", *MEMBER, "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = None, None
@@ -227,12 +230,14 @@ def _first_of_each(lists: DataFrame, keep_single: Column) -> DataFrame:
             heads[:, head < 0] = first[:, None]
         lone = new_list[:n] & new_list[1 : n + 1]
         keep = new_set[:n] & (~lone | single)
-        columns = [*rows[:, keep], *heads[3:, keep]]
+        columns = [*rows[:, keep], *heads[3:6, keep]]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], returned)
 
     returned = [*names, *(f"first_{c}" for c in MEMBER[1:])]
     schema = ", ".join(f"{c} bigint" for c in returned)
-    ordered = lists.withColumn("single", keep_single).repartition("signature", "salt").sortWithinPartitions("signature", "salt", "digest", "doc_id")
+    ordered = lists.withColumn("single", keep_single).repartition("signature", "salt").sortWithinPartitions(
+        "signature", "salt", "rare", "digest", "doc_id"
+    )
     return ordered.mapInArrow(run, schema)
 
 
@@ -279,6 +284,25 @@ def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(both.filter(shared * (100 + SHARE) >= SHARE * (F.size("x") + F.size("y"))).select("a", "b").distinct(), "links")
 
 
+def _across(members: DataFrame, components: DataFrame, probe: bool) -> DataFrame:
+    """The pairs (a, b) that share a list, may be similar and are not in one component yet.
+
+    A probe takes only long lists, and in each only a few members as partners of all others.
+    """
+    listed = ["signature", *MEMBER[1:]]
+    placed = members.join(_small(components), members["doc_id"] == components["node"], "left").select(
+        *listed, F.coalesce("component", "doc_id").alias("component")
+    )
+    extent = [F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length")]
+    mixed_lists = placed.groupBy("signature").agg(*extent).filter("low <> high").filter(F.col("length") > (PARTNERS if probe else 1))
+    placed = stored(placed.join(mixed_lists.select("signature", "length"), "signature"), "across")
+    chosen = F.pmod(F.xxhash64("doc_id"), F.floor(F.col("length") / PARTNERS)) == 0 if probe else F.lit(True)
+    other = placed.filter(chosen).select("signature", *[F.col(c).alias(f"other_{c}") for c in [*MEMBER[1:], "component"]])
+    apart = "component <> other_component" if probe else "component < other_component"
+    pairs = placed.join(other, "signature").filter(apart).filter(_can_link("", "other_"))
+    return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
 
@@ -298,24 +322,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "signature",
         F.when(frequent, F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).otherwise(-1).cast("long").alias("salt"),
         "digest", "doc_id", "size", F.when(in_prefix, place).otherwise(0).alias("at"),
+        F.col("rare").cast("long").alias("rare"),
     )
     members = stored(_first_of_each(lists, F.col("salt") >= 0), "members")
-    firsts = members.filter("salt >= 0 AND doc_id = first_doc_id").select("signature", F.lit(-1).cast("long").alias("salt"), *MEMBER)
-    stars = members.unionByName(_first_of_each(firsts, F.lit(False))).filter("doc_id <> first_doc_id").filter(_can_link("", "first_"))
-    links = _links(stars.select(F.least("doc_id", "first_doc_id").alias("a"), F.greatest("doc_id", "first_doc_id").alias("b")), profiles, docs)
-    components = stored(connected_components(links), "components")
-
-    listed = ["signature", *MEMBER[1:]]
-    placed = members.join(_small(components), members["doc_id"] == components["node"], "left").select(
-        *listed, F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed_lists = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    placed = stored(placed.join(mixed_lists.select("signature"), "signature"), "across")
-    other = placed.select("signature", *[F.col(c).alias(f"other_{c}") for c in [*MEMBER[1:], "component"]])
-    across = placed.join(other, "signature").filter("component < other_component").filter(_can_link("", "other_"))
-    more = _links(across.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")), profiles, docs)
-
-    final = connected_components(links.unionByName(more).unionByName(same))
+    firsts = members.filter("salt >= 0 AND doc_id = first_doc_id").select("signature", F.lit(-1).cast("long").alias("salt"), *MEMBER, "rare")
+    stars = members.unionByName(_first_of_each(firsts, F.lit(False))).filter("doc_id <> first_doc_id")
+    pairs = stars.groupBy(F.col("doc_id").alias("a"), F.col("first_doc_id").alias("b")).agg(F.count("*").alias("shared"))
+    links = _links(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b")), profiles, docs)
+    for probe in (True, False):
+        links = links.unionByName(_links(_across(members, stored(connected_components(links), "components"), probe), profiles, docs))
+
+    final = connected_components(links.unionByName(same))
     return profiles.join(final, profiles["doc_id"] == final["node"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
