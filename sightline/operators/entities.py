@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions import json as J
-from sightline.session import checkpoint_dir, configure_for
+from sightline.plans.components import connected_components
+from sightline.session import configure_for
 
 KEY_MAX_CHARS = 64
 
@@ -109,39 +110,20 @@ def key_conflicts(recs: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def key_closure(recs: DataFrame, keys: DataFrame, max_rounds: int = 100) -> DataFrame:
+def key_closure(recs: DataFrame, keys: DataFrame) -> DataFrame:
     """Connected components of records linked by a shared entity key or a shared integer uid.
 
-    Min-label propagation on the bipartite graph of records and link values: each round, a link
-    takes the smallest label of its records and a record the smallest label of its links. It stops
-    when no label changes. Every round is written to the checkpoint folder, which cuts the lineage
-    and lets a lost executor recompute one round, not the whole loop.
+    Records and the values that link them are the nodes of one graph. A component is named after its
+    smallest record hash; link values start with a letter beyond the hexadecimal digits, so they
+    never come first.
     """
-    spark = recs.sparkSession
-    checkpoint_dir(spark)
-    nodes = recs.select("dataset", "hash")
     by_key = keys.select("dataset", "hash", F.concat(F.lit("k:"), "person_hash").alias("link"))
     by_uid = _uids(recs).filter(F.col("uid").isNotNull()).select("dataset", "hash", F.concat(F.lit("u:"), "uid").alias("link"))
-    edges = by_key.unionByName(by_uid).distinct().checkpoint()
-
-    labels = edges.select("dataset", "hash").distinct().withColumn("label", F.col("hash")).checkpoint()
-    for _ in range(max_rounds):
-        link_labels = edges.join(labels, ["dataset", "hash"]).groupBy("dataset", "link").agg(F.min("label").alias("label"))
-        offered = edges.join(link_labels, ["dataset", "link"]).groupBy("dataset", "hash").agg(F.min("label").alias("offer"))
-        updated = (
-            labels.join(offered, ["dataset", "hash"], "left")
-            .select("dataset", "hash", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.col("offer") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        moved = updated.filter("moved").limit(1).count()
-        labels = updated.select("dataset", "hash", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-    assigned = nodes.join(labels, ["dataset", "hash"], "left").select(
+    node = lambda name: F.struct("dataset", F.col(name).alias("name"))
+    found = connected_components(by_key.unionByName(by_uid).select(node("hash").alias("a"), node("link").alias("b")))
+    labels = found.select(F.col("node.dataset").alias("dataset"), F.col("node.name").alias("hash"), F.col("component.name").alias("label"))
+
+    assigned = recs.select("dataset", "hash").join(labels, ["dataset", "hash"], "left").select(
         "dataset", "hash", F.coalesce("label", "hash").alias("component")
     )
     sizes = assigned.groupBy("dataset", "component").agg(F.count("*").alias("component_size"))

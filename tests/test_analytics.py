@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from sightline import jobs
+from sightline.operators import entities
 from sightline.operators import ingest as I
 from sightline.sources.tables import read_items
 
@@ -77,6 +78,19 @@ def test_key_closure_matches_union_find(spark, small):
     assert any(size > 1 for _, size in want.values())
 
 
+def test_key_closure_follows_long_chains(spark):
+    """Each record shares its key with one neighbour and its uid with the other."""
+    n = 2000
+    hashes = [f"{i:064x}" for i in range(n)]
+    records = spark.createDataFrame(
+        [("reg", h, json.dumps({"uid": (i + 1) // 2})) for i, h in enumerate(hashes)] + [("other", hashes[5], '{"uid": 1}')],
+        "dataset STRING, hash STRING, json_data STRING",
+    )
+    keys = spark.createDataFrame([("reg", h, str(i // 2)) for i, h in enumerate(hashes)], "dataset STRING, hash STRING, person_hash STRING")
+    got = entities.key_closure(records, keys).groupBy("dataset", "component", "component_size").count().collect()
+    assert sorted(map(tuple, got)) == [("other", hashes[5], 1, 1), ("reg", hashes[0], n, n)]
+
+
 def test_version_reverts_match_python(spark, small):
     days = defaultdict(list)
     for r in jobs.daily_presence(spark, small).collect():
