@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators import activity as A
 from sightline.operators import cache as C
+from sightline.operators import completeness
 from sightline.operators import entities as E
 from sightline.operators import ingest as I
 from sightline.operators import lifecycle as L
@@ -225,6 +226,18 @@ def partial_dumps(spark: SparkSession, root: str) -> DataFrame:
     return A.partial_dumps(snapshot_population(spark, root))
 
 
+def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Announced pages of every dump that were never loaded: the work list for fetching them again."""
+    t = tracker(spark, root)
+    return completeness.pages_to_refetch(t.items, t.quarantine, read_table(spark, root, "dumps"), read_table(spark, root, "dump_batches"))
+
+
+def snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot date, the share of the announced pages that was loaded."""
+    t = tracker(spark, root)
+    return completeness.snapshot_completeness(t.dated, t.datasets, read_table(spark, root, "dumps"), read_table(spark, root, "dump_batches"))
+
+
 def missing_snapshot_days(spark: SparkSession, root: str) -> DataFrame:
     """Days inside each dataset's span with no snapshot."""
     return A.missing_snapshot_days(tracker(spark, root).calendar)
