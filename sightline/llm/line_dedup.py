@@ -6,6 +6,9 @@ numbering the sorted pairs of the ranks before. Positions of equal rank form an
 suffix array whose common prefix has at least that many lines. Doubling ends at the shortest run
 worth removing: longer common prefixes are made of intervals already found, so they cover the same
 lines.
+
+A line can also repeat between lines that don't. Such a run of one is told from a chance repeat by
+the number of documents that hold the line, or by its length.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 from sightline.llm.tables import stored
 
 MIN_LINES = 2
-LONG_LINE = 20  # words; such a line is worth removing on its own
+LONG_LINE = 20  # words; such a line doesn't repeat by chance
+MIN_DOCS = 4  # nor does a line of any length that this many documents hold
 
 
 def _is_long(line: Column, words: int) -> Column:
@@ -45,10 +49,13 @@ def _extended(ranked: DataFrame, by: int) -> DataFrame:
     ).filter("next IS NOT NULL")
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE, min_docs: int = MIN_DOCS
+) -> DataFrame:
     """(doc_id, line): every line, counted from 0, inside a later copy of a run of `min_lines` or more.
 
-    A single line is a run too if it has at least `long_line` words.
+    A single line is a run too if at least `min_docs` documents hold it or it has at least
+    `long_line` words.
     The first copy is the one with the smallest doc_id, then the earliest in its document, so the
     first occurrence of every line stays. Lines compare by a 128-bit digest.
     """
@@ -62,8 +69,12 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int =
     rows = stored(rows, "lines")
 
     ranked, length = _ranked(rows, ["id"]), 1
-    repeated = ranked.filter(F.struct("doc_id", "pos") != F.col("first")).select("doc_id", "pos")
-    alone = repeated.join(rows.filter("long"), ["doc_id", "pos"], "left_semi")
+    repeated = ranked.filter(F.struct("doc_id", "pos") != F.col("first")).select("doc_id", "pos", "rank")
+    holders = ranked.groupBy("rank").agg(F.count_distinct("doc_id").alias("n"))
+    common = stored(holders.filter(F.col("n") >= min_docs).select("rank"), "common-lines")
+    alone = repeated.join(rows.filter("long"), ["doc_id", "pos"], "left_semi").unionByName(
+        repeated.join(common, "rank", "left_semi")
+    ).select("doc_id", "pos")
     while length < min_lines:
         step = min(length, min_lines - length)
         ranked, length = _ranked(_extended(ranked, step), ["rank", "next"]), length + step

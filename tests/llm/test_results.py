@@ -142,6 +142,12 @@ def test_repeated_line_runs(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: "a\nb\nc\nd", 2: "x\n\ny", 3: "a\nz", 4: long, 5: "p\nq", 6: None}
 
 
+def test_common_lines_go_even_alone(spark):
+    rows = [(i, f"top {i}\nAll rights reserved.\nmiddle {i}\n{'yes' if i < 3 else i}\nend {i}") for i in range(6)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame([(*r, "s") for r in rows], DOCS)).collect()}
+    assert got == {i: t if i == 0 else t.replace("All rights reserved.\n", "") for i, t in rows}
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, " ".join(words(1 + i % 9, i)), f"s{i % 4}" if i % 4 else None) for i in range(800)]
     plan = mixing.plan_mix(spark.createDataFrame(rows, DOCS)).collect()
