@@ -9,7 +9,8 @@ No single machine could transform the whole corpus, so the strings are first dea
 of the minimum length picks an anchor, the shorter gram in it with the least hash; equal strings
 pick equal anchors. Stretches of neighbouring strings with one anchor are cells, and only cells that
 meet at an anchor are transformed together. Equal cells are counted instead of compared. An anchor
-with too many different cells for one task splits them by longer grams, as often as needed.
+with too many different cells for one task splits them by longer grams, as often as needed. Cells
+that hold their anchor's gram at several places are first cut into parts with one place each.
 """
 
 from __future__ import annotations
@@ -117,6 +118,17 @@ def _spans(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _places(hashes: np.ndarray, span: int) -> np.ndarray:
+    """For every run of `span` hashes the place of the least one, the last of equal ones."""
+    n = len(hashes) - span + 1
+    low = np.uint64((1 << 31) - 1)
+    keys = (hashes & ~low) | (low - np.arange(len(hashes), dtype=np.uint64))
+    keys = np.append(keys, np.full(-len(keys) % span, ~np.uint64(0))).reshape(-1, span)
+    ahead = np.minimum.accumulate(keys, axis=1).ravel()[span - 1 :][:n]
+    behind = np.minimum.accumulate(keys[:, ::-1], axis=1)[:, ::-1].ravel()[:n]
+    return (low - (np.minimum(ahead, behind) & low)).astype(np.int64)
+
+
 def anchors(data: np.ndarray, borders: np.ndarray, least: int, gram: int) -> tuple[np.ndarray, ...]:
     """Stretches of strings of length `least` with one anchor: first and last start, anchor place and hash.
 
@@ -128,12 +140,7 @@ def anchors(data: np.ndarray, borders: np.ndarray, least: int, gram: int) -> tup
     n = len(hashes) - span + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    low = np.uint64((1 << 31) - 1)
-    keys = (hashes & ~low) | (low - np.arange(len(hashes), dtype=np.uint64))
-    keys = np.append(keys, np.full(-len(keys) % span, ~np.uint64(0))).reshape(-1, span)
-    ahead = np.minimum.accumulate(keys, axis=1).ravel()[span - 1 :][:n]
-    behind = np.minimum.accumulate(keys[:, ::-1], axis=1)[:, ::-1].ravel()[:n]
-    place = (low - (np.minimum(ahead, behind) & low)).astype(np.int64)
+    place = _places(hashes, span)
     inside = np.repeat(borders[1:], np.diff(borders))[:n] - np.arange(n) >= least
     new = np.ones(n, bool)
     new[1:] = (hashes[place[1:]] != hashes[place[:-1]]) | ~inside[:-1]
@@ -178,27 +185,73 @@ def _cells(docs: DataFrame, least: int, gram: int) -> DataFrame:
     )
 
 
+def one_place_parts(data: bytes, least: int, gram: int) -> tuple[dict[bytes, list[int]], tuple[np.ndarray, np.ndarray]]:
+    """Cut a cell where the place of its strings' anchor changes.
+
+    Returns the distinct parts, each with its first start, the anchor's place in it and how often it
+    occurs, and the runs of starts in parts that an earlier one equals. A periodic stretch has few
+    distinct parts, however long it is.
+    """
+    place = _places(window_hashes(np.frombuffer(data, np.uint8), gram), least - gram + 1)
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1, [len(place)]])
+    parts: dict[bytes, list[int]] = {}
+    again = np.zeros(len(place), bool)
+    for low, high, at in zip(edges[:-1].tolist(), edges[1:].tolist(), place[edges[:-1]].tolist()):
+        part = data[low : high - 1 + least]
+        if part in parts:
+            parts[part][2] += 1
+            again[low:high] = True
+        else:
+            parts[part] = [low, at - low, 1]
+    return parts, _spans(again)
+
+
 def _split(cells: DataFrame, least: int) -> DataFrame:
-    """Halve the strings of each cell by the anchor's place in them; each half shares a longer gram, its new anchor."""
+    """Halve the strings of each cell by the anchor's place in them; each half shares a longer gram, its new anchor.
+
+    Of equal parts of a cell only the first is followed, counted as often as it occurs.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
         for batch in batches:
-            rows = []
             for cell in batch.to_pylist():
-                data, at, gram = cell["bytes"], cell["place"], cell["gram"]
-                last, middle = len(data) - least, (least - gram + 1) // 2
-                halves = ((0, min(last, at - middle), at - middle, gram + middle), (max(0, at - middle + 1), last, at, least + 1 - middle))
-                for low, high, place, size in halves:
-                    if low <= high:
-                        anchor = int.from_bytes(hashlib.md5(data[place : place + size]).digest()[:8], "little", signed=True)
-                        rows.append((cell["cell"], low, anchor, place - low, size, cell["copies"], data[low : high + least]))
-            columns = list(zip(*rows)) or [[]] * 7
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["owner", "start", "anchor", "place", "gram", "copies", "bytes"])
+                gram, parts = cell["gram"], {cell["bytes"]: (0, cell["place"], 1)}
+                if cell["place"] < 0:
+                    parts, _ = one_place_parts(cell["bytes"], least, gram)
+                for data, (start, at, times) in parts.items():
+                    last, middle = len(data) - least, (least - gram + 1) // 2
+                    halves = ((0, min(last, at - middle), at - middle, gram + middle), (max(0, at - middle + 1), last, at, least + 1 - middle))
+                    for low, high, place, size in halves:
+                        if low <= high:
+                            anchor = int.from_bytes(hashlib.md5(data[place : place + size]).digest()[:8], "little", signed=True)
+                            rows.append((cell["cell"], start + low, anchor, place - low, size, cell["copies"] * times, data[low : high + least]))
+                            held += len(rows[-1][-1])
+                    if held > BLOCK_BYTES:
+                        yield made(rows)
+                        rows, held = [], 0
+        yield made(rows)
+
+    def made(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [[]] * 7
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["owner", "start", "anchor", "place", "gram", "copies", "bytes"])
 
     return cells.mapInArrow(run, CELL)
 
 
+def _recurring(cells: DataFrame, least: int) -> DataFrame:
+    """(cell, low, high): runs of strings in parts of a cell that an earlier part of it equals."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell in batch.to_pylist():
+                _, (low, high) = one_place_parts(cell["bytes"], least, cell["gram"])
+                yield pa.RecordBatch.from_arrays([pa.array([cell["cell"]] * len(low), pa.string()), pa.array(low), pa.array(high)], ["cell", "low", "high"])
+
+    return cells.filter("place < 0").mapInArrow(run, "cell string, low bigint, high bigint")
+
+
 def _compared(cells: DataFrame, least: int) -> DataFrame:
     """(cell, low, high): runs of strings in the cells that repeat among the cells of their anchor."""
 
@@ -237,14 +290,16 @@ def _repeated(cells: DataFrame, least: int) -> DataFrame:
     sizes = stored(sizes, "anchor-sizes")
     strings = F.octet_length("bytes").cast("long") - least + 1
     alone = distinct.join(sizes.filter("n = 1 AND least_place >= 0").select("anchor"), "anchor").filter("copies > 1")
-    too_many = (F.col("size") > TASK_BYTES) & (F.col("least_place") >= 0)
+    several = (F.col("n") > 1) | (F.col("least_place") < 0)
+    too_many = F.col("size") > TASK_BYTES
     found = alone.select("cell", F.lit(0).cast("long").alias("low"), strings.alias("high")).unionByName(
-        _compared(distinct.join(sizes.filter(~too_many & ((F.col("n") > 1) | (F.col("least_place") < 0))).select("anchor"), "anchor"), least)
+        _compared(distinct.join(sizes.filter(~too_many & several).select("anchor"), "anchor"), least)
     )
-    crowded = sizes.filter(too_many & (F.col("n") > 1)).select("anchor")
+    crowded = sizes.filter(too_many & several).select("anchor")
     if crowded.limit(1).count():
-        inner = _repeated(_split(distinct.join(crowded, "anchor"), least), least)
-        found = found.unionByName(inner.withColumnRenamed("owner", "cell"))
+        wide = distinct.join(crowded, "anchor")
+        inner = _repeated(_split(wide, least), least)
+        found = found.unionByName(inner.withColumnRenamed("owner", "cell")).unionByName(_recurring(wide, least))
     found = stored(found, "repeated")
     return uses.select("owner", "start", "cell").join(found, "cell").select(
         "owner", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")

@@ -46,6 +46,26 @@ def test_remove_repeats_equals_brute_force(spark, monkeypatch):
     shared = " ".join(words(90, 1))
     rows = [(i, " ".join(words(60, i + 10)) + shared[i:] + " ".join(words(40, i + 90))) for i in range(30)]
     rows += [(100, "ab" * 700), (101, None), (102, ""), (103, "é" * 300), (104, shared), (105, shared), (106, "-" * 399)]
+    assert_repeats_removed(spark, rows)
+
+
+def test_a_passage_held_twice_does_not_keep_its_anchor_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "TASK_BYTES", 4000)
+    sizes, compared = [], suffixes._compared
+
+    def measured(cells, least):
+        sizes.extend(r.n for r in cells.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("n")).collect())
+        return compared(cells, least)
+
+    monkeypatch.setattr(suffixes, "_compared", measured)
+    shared = " ".join(words(40, 1))
+    rows = [(i, " ".join([*words(90, i + 10), shared, *words(90, i + 60)])) for i in range(30)]
+    rows += [(50, f"{rows[0][1]} {shared} {shared} {rows[1][1]}"), (51, "ab" * 3000), (52, "-" * 5000 + shared)]
+    assert_repeats_removed(spark, rows)
+    assert max(sizes) <= 4000
+
+
+def assert_repeats_removed(spark, rows):
     docs = spark.createDataFrame([(i, t, "s") for i, t in rows], DOCS)
     texts = {i: (t or "").encode() for i, t in rows}
     seen = Counter(t[i : i + 400] for t in texts.values() for i in range(len(t) - 399))
