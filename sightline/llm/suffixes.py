@@ -178,7 +178,7 @@ def _cells(docs: DataFrame, least: int, gram: int) -> DataFrame:
     found = stored(docs.mapInArrow(find, "owner string, start bigint, size bigint, place int, anchor bigint"), "anchors")
     met = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("place").alias("least_place"))
     shared = met.filter("n > 1 OR least_place < 0").select("anchor")
-    wanted = found.join(shared, "anchor").groupBy("owner").agg(F.collect_list(F.struct("start", "size", "place", "anchor")).alias("cells"))
+    wanted = found.join(shared, "anchor").groupBy("owner").agg(F.collect_set(F.struct("start", "size", "place", "anchor")).alias("cells"))
     return docs.join(wanted, "owner").select("owner", "text", F.explode("cells").alias("c")).select(
         "owner", "c.start", "c.anchor", "c.place", F.lit(gram).alias("gram"), F.lit(1).cast("long").alias("copies"),
         F.substring(F.col("text"), F.col("c.start").cast("int") + 1, F.col("c.size").cast("int")).alias("bytes"),
@@ -309,8 +309,8 @@ def _repeated(cells: DataFrame, least: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, least: int = MIN_BYTES, gram: int = GRAM) -> DataFrame:
     """(owner, spans): per document the maximal runs of bytes to remove, as ordered (from, to) pairs.
 
-    `docs` has an `owner` (string) that is different in every row, and `text`. Documents without
-    such bytes are left out. Starts of repeated strings cover the `least` bytes that follow.
+    `docs` has an `owner` (string) that is different for different texts, and `text`. Rows with one
+    owner are copies, and count as such. Documents without such bytes are left out. Starts of repeated strings cover the `least` bytes that follow.
     """
     runs = _repeated(_cells(docs, least, gram), least)
     lists = runs.groupBy("owner").agg(F.collect_list(F.struct("low", (F.col("high") + (least - 1)).alias("high"))).alias("runs"))
@@ -340,7 +340,8 @@ def remove_repeats(docs: DataFrame, least: int = MIN_BYTES) -> DataFrame:
     """
     raw = F.coalesce(F.encode(F.col("text"), "UTF-8"), F.lit(b""))
     texts = docs.select("doc_id", raw.alias("text"))
-    rows = texts.withColumn("owner", F.col("doc_id").cast("string"))
+    # A null doc_id adds nothing to the hash, not even the space.
+    rows = texts.withColumn("owner", F.concat_ws(" ", F.md5("text"), F.col("doc_id").cast("string")))
     spans = repeated_spans(rows.select("owner", "text"), least)
     joined = rows.join(spans, "owner", "left")
 

@@ -65,6 +65,15 @@ def test_a_passage_held_twice_does_not_keep_its_anchor_in_one_task(spark, monkey
     assert max(sizes) <= 4000
 
 
+def test_repeats_of_rows_without_an_id_of_their_own(spark):
+    shared = " ".join(words(120, 1))
+    texts = [f"{' '.join(words(30, i))}{'abcde'[i]} {shared} {i}" for i in range(5)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in zip([None, None, 7, 7, 8, 8], [*texts[:5], texts[4]])], DOCS)
+    got = sorted((r.doc_id or 0, r.n_bytes, bytes(r.kept).decode()) for r in suffixes.remove_repeats(docs).collect())
+    want = [(i, len(t), t.replace(f" {shared} ", "")) for i, t in zip([0, 0, 7, 7], texts)] + [(8, len(texts[4]), "")] * 2
+    assert got == sorted(want)
+
+
 def assert_repeats_removed(spark, rows):
     docs = spark.createDataFrame([(i, t, "s") for i, t in rows], DOCS)
     texts = {i: (t or "").encode() for i, t in rows}
