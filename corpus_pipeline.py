@@ -36,9 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn the texts into token ids."""
+    """Turn the texts into token ids; sorting by `position` gives the training order."""
     encoded = bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return encoded.select("doc_id", "source", "token_ids")
+    return encoded.select("position", "doc_id", "source", "token_ids")
 
 
 STAGES = [

@@ -145,12 +145,16 @@ def plan_mix(
 
 
 def mix(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """The documents in training order, with their own columns, each as often as the plan uses it."""
+    """The documents in training order, with their own columns, each as often as the plan uses it.
+
+    `position` grows along the training order, with gaps. It keeps the order where that of rows is
+    lost, as in a table of several files. A column that is already called so is replaced.
+    """
     due = plan_mix(docs, schedules, max_repeats).select(
         F.col("doc_id").alias("__id"), F.explode("positions").alias("__due")
     )
     return (
         docs.join(due.dropDuplicates(), F.col("doc_id") == F.col("__id"))
         .orderBy("__due", "__id")
-        .select(*[docs[c] for c in docs.columns])
+        .select(*[docs[c] for c in docs.columns if c != "position"], F.monotonically_increasing_id().alias("position"))
     )

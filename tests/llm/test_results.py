@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sightline.llm import bpe, exact_dedup, jaccard, jobs, language, line_dedup, mixing, preferences, quality, suffixes, vectors
 
 DOCS = "doc_id bigint, text string, source string"
@@ -190,6 +191,15 @@ def test_mix_reaches_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 10 for s in target)
 
 
+def test_training_order_does_not_depend_on_row_order(spark):
+    tokenizer_file("word_bpe_49k.json")
+    docs = spark.createDataFrame([(i, " ".join(words(1 + i % 9, i)), f"s{i % 3}") for i in range(90)], DOCS)
+    want = [i for _, i in sorted((due, r.doc_id) for r in mixing.plan_mix(docs).collect() for due in r.positions)]
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").repartition(5, "doc_id")
+    got = corpus_pipeline.encode(spark, mixed, "").select("position", "doc_id").collect()
+    assert [r.doc_id for r in sorted(got)] == want and len({r.position for r in got}) == len(want)
+
+
 def test_preferences_share_a_prompt(spark):
     # These turns are made up for the test.
     turns = "conv_id bigint, turn bigint, role string, text string"
