@@ -83,7 +83,10 @@ def _due(share: Column, kind: Column, schedules: Sequence[Sequence[float]]) -> C
 
 
 def plan_mix(
-    docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, max_repeats: float = MAX_REPEATS
+    docs: DataFrame,
+    schedules: Sequence[Sequence[float]] = SCHEDULES,
+    max_repeats: float = MAX_REPEATS,
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken, positions; sorted by first position.
 
@@ -91,7 +94,8 @@ def plan_mix(
     used whole as often as its target allows; the rest is filled with documents in hashed order,
     so the words taken differ from the target by at most half a document. Documents without words
     are never used: taken is 0 and positions is empty. A null source is a source of its own. Equal
-    inputs give equal plans. Rows that repeat a doc_id count separately.
+    inputs give equal plans. Rows that repeat a doc_id count separately; columns named in `row_key`
+    tell them apart and are returned after doc_id.
 
     Running sums go over (source, bucket) groups and then over their totals, so that a source with
     a third of all rows is spread over many tasks.
@@ -100,7 +104,7 @@ def plan_mix(
     buckets = 16 * partitions(spark)
     sizes = stored(
         docs.select(
-            "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+            "doc_id", *row_key, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
         ).withColumn("bucket", bucket("doc_id", buckets)),
         "sizes",
     )
@@ -118,7 +122,7 @@ def plan_mix(
     )
     running = F.sum("size").over(
         Window.partitionBy("source", "bucket")
-        .orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id")
+        .orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id", *row_key)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     rows = (
@@ -137,10 +141,10 @@ def plan_mix(
     return (
         rows.withColumn("uses", uses.cast("int"))
         .select(
-            "doc_id", "size", "source_size", "target", (F.col("uses") * F.col("size")).alias("taken"),
+            "doc_id", *row_key, "size", "source_size", "target", (F.col("uses") * F.col("size")).alias("taken"),
             F.transform(passes, lambda n: _due(share(n), F.col("kind"), schedules)).alias("positions"),
         )
-        .orderBy(F.array_min("positions").asc_nulls_last(), "doc_id")
+        .orderBy(F.array_min("positions").asc_nulls_last(), "doc_id", *row_key)
     )
 
 
@@ -150,11 +154,13 @@ def mix(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, max_r
     `position` grows along the training order, with gaps. It keeps the order where that of rows is
     lost, as in a table of several files. A column that is already called so is replaced.
     """
-    due = plan_mix(docs, schedules, max_repeats).select(
-        F.col("doc_id").alias("__id"), F.explode("positions").alias("__due")
+    # Written out, so that the plan and the texts see the same row numbers.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-rows")
+    due = plan_mix(rows, schedules, max_repeats, ["__row"]).select(
+        F.col("__row").alias("__of"), F.explode("positions").alias("__due")
     )
     return (
-        docs.join(due.dropDuplicates(), F.col("doc_id") == F.col("__id"))
-        .orderBy("__due", "__id")
-        .select(*[docs[c] for c in docs.columns if c != "position"], F.monotonically_increasing_id().alias("position"))
+        rows.join(due, F.col("__row") == F.col("__of"))
+        .orderBy("__due", "doc_id", "__row")
+        .select(*[rows[c] for c in docs.columns if c != "position"], F.monotonically_increasing_id().alias("position"))
     )

@@ -200,6 +200,15 @@ def test_training_order_does_not_depend_on_row_order(spark):
     assert [r.doc_id for r in sorted(got)] == want and len({r.position for r in got}) == len(want)
 
 
+def test_mix_uses_every_row_as_planned(spark):
+    rows = [(None if i % 3 == 0 else i // 4, " ".join(words(10, i)), f"s{i % 2}") for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    planned = Counter(r.taken // 10 for r in mixing.plan_mix(docs).collect())
+    used = Counter(r.text for r in mixing.mix(docs).collect())
+    assert sum(used.values()) == sum(n * rows_ for n, rows_ in planned.items())
+    assert Counter(used[text] for _, text, _ in rows) == planned
+
+
 def test_preferences_share_a_prompt(spark):
     # These turns are made up for the test.
     turns = "conv_id bigint, turn bigint, role string, text string"
