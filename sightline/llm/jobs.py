@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import bpe, exact_dedup, jaccard, language, line_dedup, mixing, quality, suffixes, vectors
+from sightline.llm import bpe, exact_dedup, hyperminhash, jaccard, language, line_dedup, mixing, phrases, quality, suffixes, vectors
 from sightline.llm.tables import documents
 from sightline.sources.tables import read_table
 
@@ -74,6 +74,17 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return bpe.encoding_digests(documents(spark, root), _tokenizer("word_bpe_49k.json"))
 
 
+def sketched_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of close copies each document belongs to, and whether it is the one to keep."""
+    found = hyperminhash.near_duplicates(documents(spark, root))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, root))
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold the same text up to white space, and which one of them stays."""
     return exact_dedup.find_copies(documents(spark, root))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.tables import WORD, bucket, partitions, stored
+from sightline.llm.tables import WORD, partitions, stored
 
 # Weight schedules of the sources in code point order, repeating. They average 5, 2 and 1: the
 # first kind of source leads early, the second grows later, the third stays level.
@@ -100,12 +100,13 @@ def plan_mix(
     Running sums go over (source, bucket) groups and then over their totals, so that a source with
     a third of all rows is spread over many tasks.
     """
-    spark = docs.sparkSession
-    buckets = 16 * partitions(spark)
+    hashed = F.xxhash64("doc_id", F.lit("order"))
+    # Buckets are stretches of the hashed order, so their number doesn't change it.
+    bits = (16 * partitions(docs.sparkSession) - 1).bit_length()
     sizes = stored(
         docs.select(
             "doc_id", *row_key, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-        ).withColumn("bucket", bucket("doc_id", buckets)),
+        ).withColumn("bucket", F.shiftrightunsigned(hashed, 64 - bits).cast("int")),
         "sizes",
     )
     groups = sizes.groupBy("source", "bucket").agg(F.sum("size").alias("group_size"))
@@ -122,7 +123,7 @@ def plan_mix(
     )
     running = F.sum("size").over(
         Window.partitionBy("source", "bucket")
-        .orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id", *row_key)
+        .orderBy(hashed, "doc_id", *row_key)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     rows = (
