@@ -5,8 +5,8 @@ that grows too large bursts into one for each digit of the next word id, and whe
 whole subtrees leave the task as sorted runs. Runs are merged per prefix, the first two words.
 
 A phrase is frequent only if all its parts are. So words are counted first, then pairs of frequent
-words, then longer phrases made of frequent pairs. A bitmap of bounded size tells tasks what is
-frequent; where it errs, a phrase is counted that need not have been.
+words, by hash alone, then all phrases made of frequent pairs. A bitmap of bounded size tells tasks
+what is frequent; where it errs, a phrase is counted that need not have been.
 """
 
 from __future__ import annotations
@@ -63,6 +63,17 @@ class Words:
         """For each word, whether a phrase of this length begins at it."""
         return self.piece[length - 1 :] == self.piece[: len(self.piece) - length + 1]
 
+    def starts(self, length: int, known: Broadcast | None) -> np.ndarray:
+        """The words at which phrases of this length begin whose parts are all in a bitmap."""
+        starts = self.within_pieces(length)
+        if known:
+            part_length, bits = known.value
+            place = self.codes(part_length) >> np.uint64(64 - len(bits).bit_length() - 5)
+            frequent = (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+            for i in range(length - part_length + 1):
+                starts = starts & frequent[i : len(starts) + i]
+        return np.flatnonzero(starts)
+
     def codes(self, length: int) -> np.ndarray:
         """A hash of language and words of each phrase of this length."""
         n = max(0, len(self.ids) - length + 1)
@@ -154,15 +165,7 @@ def _count(docs: DataFrame, lengths: range, known: Broadcast | None = None) -> D
         for part in slices(batches):
             words = Words(part.column("text"), part.column("lang"))
             for length in lengths:
-                starts = words.within_pieces(length)
-                if known:
-                    part_length, bits = known.value
-                    codes = words.codes(part_length)
-                    at = codes >> np.uint64(64 - len(bits).bit_length() - 5)
-                    frequent = (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-                    for i in range(length - part_length + 1):
-                        starts = starts & frequent[i : len(starts) + i]
-                starts = np.flatnonzero(starts)
+                starts = words.starts(length, known)
                 of = words.language[starts]
                 for i, name in enumerate(words.names.dictionary.to_pylist()):
                     tries.setdefault((name, length), HatTrie(BURST)).add(words, starts[of == i], length)
@@ -183,21 +186,50 @@ def _count(docs: DataFrame, lengths: range, known: Broadcast | None = None) -> D
     return merged.agg(F.sum("n").alias("n")).drop("prefix")
 
 
-def _bitmap(phrases: DataFrame, length: int) -> Broadcast:
-    """A bitmap of the codes of phrases that all have this length, sized by their number up to a bound."""
-    bits = min(BITMAP_BITS, max(12, (16 * phrases.count()).bit_length()))
+def _word_codes(words: DataFrame) -> DataFrame:
+    """The codes of words given as phrases of one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Words(batch.column("phrase"), batch.column("language"))
-            at = (words.codes(length)[::length] >> np.uint64(64 - bits)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"place": at >> 6, "bit": (at & 63).astype(np.int32)})
+            codes = Words(batch.column("phrase"), batch.column("language")).codes(1)
+            yield pa.RecordBatch.from_pydict({"code": codes.view(np.int64)})
+
+    return words.select("phrase", "language").mapInArrow(run, "code bigint")
+
+
+def _pair_codes(docs: DataFrame, known: Broadcast) -> DataFrame:
+    """(code, n) of all pairs of known words. Two pairs rarely share a code; then both count as more frequent."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
 
-    found = phrases.select("phrase", "language").mapInArrow(run, "place bigint, bit int").groupBy("place")
-    rows = found.agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+        def sent() -> pa.RecordBatch:
+            codes, counts = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_pydict({"code": codes.view(np.int64), "n": counts.astype(np.int64)})
+
+        for part in slices(batches):
+            words = Words(part.column("text"), part.column("lang"))
+            held.append(words.codes(2)[words.starts(2, known)])
+            size += len(held[-1])
+            if size > 8 * HELD:
+                yield sent()
+                held, size = [], 0
+        if size:
+            yield sent()
+
+    counts = docs.select("text", F.col("lang").cast("string").alias("lang")).mapInArrow(run, "code bigint, n bigint")
+    return counts.repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def _bitmap(codes: DataFrame, length: int) -> Broadcast:
+    """A bitmap of the codes of phrases that all have this length, sized by their number up to a bound."""
+    bits = min(BITMAP_BITS, max(12, (16 * codes.count()).bit_length()))
+    place = F.shiftrightunsigned("code", 64 - bits)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - bits}) & 63 AS int))")
+    rows = codes.groupBy(F.shiftright(place, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(1 << bits - 6, np.int64)
     table[rows["place"].to_numpy()] = rows["bits"].to_numpy()
-    return phrases.sparkSession.sparkContext.broadcast((length, table.view(np.uint64)))
+    return codes.sparkSession.sparkContext.broadcast((length, table.view(np.uint64)))
 
 
 def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataFrame:
@@ -213,9 +245,9 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     """
     words = stored(_count(docs, range(1, 2)), "words")
     frequent = words.filter(F.col("n") >= least)
-    pairs = stored(_count(docs, range(2, 3), _bitmap(frequent, 1)).filter(F.col("n") >= least), "word-pairs")
-    longer = _count(docs, range(3, LONGEST + 1), _bitmap(pairs, 2)).filter(F.col("n") >= least)
-    known = stored(frequent.unionByName(pairs).unionByName(longer), "phrases")
+    pairs = _pair_codes(docs, _bitmap(_word_codes(frequent), 1)).filter(F.col("n") >= least)
+    longer = _count(docs, range(2, LONGEST + 1), _bitmap(stored(pairs.select("code"), "word-pairs"), 2))
+    known = stored(frequent.unionByName(longer.filter(F.col("n") >= least)), "phrases")
     phrases = known.filter("words > 1")
 
     without = lambda first, n: F.array_join(F.slice(F.split("phrase", " "), F.lit(first), n), " ")
