@@ -38,10 +38,7 @@ LOAD = 4  # hashes for each register, at least
 ALWAYS_ALONE = SHARE // (100 - SHARE)  # sets of up to this size link only with equal sets
 DEVIATIONS = 5  # standard deviations by which an estimate may fall short of the threshold
 EMPTY = np.uint16(63 << MANTISSA_BITS)
-PAIRS_PER_MEMBER = 4  # with more open pairs for each bucket member, another round of heads comes first
-WORTHWHILE = 0.01  # links for each bucket member that such a round must find for another one to follow
-
-BUCKET_BITS = 10  # each set keeps so many bits' worth of buckets, and whether each holds an odd number of hashes
+PARITY_BITS = 10  # a set keeps 2 to this power parity bits
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,7 +76,7 @@ def _parity(values: np.ndarray) -> np.ndarray:
 
     Two sets differ in at least as many hashes as in bits.
     """
-    counts = np.bincount((values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=1 << BUCKET_BITS)
+    counts = np.bincount((values >> np.uint64(64 - PARITY_BITS)).astype(np.int64), minlength=1 << PARITY_BITS)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -196,35 +193,36 @@ def _fitting(pairs: DataFrame) -> DataFrame:
     return pairs.filter(fits).select("copies", F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
 
 
-def _with_heads(members: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's members paired with its head: at first who meets most others, later any one."""
-    order = F.col("met") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-    head = F.max(F.struct(order.alias("order"), F.col("doc_id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("of")))
-    heads = members.groupBy("bucket").agg(head.alias("head")).select("bucket", "head.*")
-    return _fitting(members.join(heads, "bucket").filter("component <> of"))
+def _with_heads(members: DataFrame) -> DataFrame:
+    """Each bucket's members paired with its head, who meets most others."""
+    head = F.max(F.struct("met", F.col("doc_id").alias("other"), F.col("size").alias("other_size")))
+    heads = members.groupBy("bucket").agg(head.alias("head")).select("bucket", "head.other", "head.other_size")
+    return _fitting(members.join(heads, "bucket").filter("doc_id <> other"))
 
 
 def _across(members: DataFrame, main: DataFrame) -> DataFrame:
-    """All pairs that share a bucket, lie in different components and don't differ in too many buckets' parity."""
+    """All pairs that share a bucket, have different labels and don't differ in too many parity bits."""
     known = members.join(main.select("doc_id", "parity"), "doc_id")
-    renamed = {"doc_id": "other", "size": "other_size", "parity": "other_parity", "component": "of"}
+    renamed = {"doc_id": "other", "size": "other_size", "parity": "other_parity", "label": "other_label"}
     other = known.select("bucket", *(F.col(c).alias(name) for c, name in renamed.items()))
-    pairs = known.join(other, "bucket").filter("component < of")
-    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range((1 << BUCKET_BITS) // 64))
+    pairs = known.join(other, "bucket").filter("label < other_label")
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range((1 << PARITY_BITS) // 64))
     return _fitting(pairs.filter(differ * (100 + SHARE) <= (F.col("size") + F.col("other_size")) * (100 - SHARE)))
 
 
-def _still_apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, int, int]:
-    """Members of buckets that span components, their number, and the number of pairs across components."""
-    found = stored(connected_components(links), "components")
-    placed = members.drop("component").join(found, members["doc_id"] == found["node"], "left").select(
-        "bucket", "copies", "doc_id", "size", "met", F.coalesce("component", "doc_id").alias("component")
-    )
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n")).groupBy("bucket")
-    spans = sizes.agg(F.count("*").alias("parts"), F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within")).filter("parts > 1")
-    spans = stored(spans, "spans")
-    rows, pairs = spans.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()
-    return stored(placed.join(spans.select("bucket"), "bucket"), "apart"), int(rows or 0), int(pairs or 0)
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets that aren't known to be linked throughout.
+
+    Each document is labelled with the one that has most links among itself and its neighbours, so
+    documents with one label are connected.
+    """
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degrees = ends.groupBy("a").agg(F.count("*").alias("links"))
+    known = ends.unionByName(degrees.select("a", F.col("a").alias("b"))).join(degrees.select(F.col("a").alias("b"), "links"), "b")
+    labels = known.groupBy("a").agg(F.max(F.struct("links", "b")).alias("best")).select(F.col("a").alias("doc_id"), "best.b")
+    placed = stored(members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("b", "doc_id")).drop("b"), "placed")
+    mixed_buckets = placed.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most")
+    return placed.join(mixed_buckets.select("bucket"), "bucket")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -242,19 +240,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = stored(main.filter("size > 0").groupBy(*own_set).agg(F.min("doc_id").alias("first")), "first-of-set")
     links = main.join(firsts, own_set).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    apart = _members(sketches, firsts).withColumn("component", F.col("doc_id"))
-    near, turn = _linked(_with_heads(apart, 0), sketches, docs), 0
-    apart, rows, pairs = _still_apart(apart, near)
-    found = rows
-    while pairs > PAIRS_PER_MEMBER * rows and found >= WORTHWHILE * rows:
-        turn += 1
-        more = _linked(_with_heads(apart, turn), sketches, docs)
-        found, near = more.count(), near.unionByName(more)
-        apart, rows, pairs = _still_apart(apart, near)
-    if pairs:
-        near = near.unionByName(_linked(_across(apart, main), sketches, docs))
-
-    final = connected_components(links.unionByName(near))
+    members = _members(sketches, firsts)
+    near = _linked(_with_heads(members), sketches, docs)
+    rest = _linked(_across(_still_apart(members, near), main), sketches, docs)
+
+    final = connected_components(links.unionByName(near).unionByName(rest))
     return main.join(final, main["doc_id"] == final["node"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
