@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sightline.functions import members as M
+
 # JSON kinds, named by the first character of a valid JSON text after leading whitespace.
 KIND_BY_FIRST_CHAR = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -31,12 +33,14 @@ def is_strict_json(text: Column | str) -> Column:
     Spark's parser stops after the first complete value and ignores what follows. Parsing the
     text once as an array element (`[text,0]`) and once as an object member (`{"k":text,"z":0}`)
     closes that gap: trailing text after the first value cannot continue both an array and an
-    object, so at least one of the two wrappers fails to parse.
+    object, so at least one of the two wrappers fails to parse. Long texts that the parser refuses are
+    looked at again, as it limits nesting and the length of numbers.
     """
     t = _col(text)
     as_element = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"k":'), t, F.lit(',"z":0}')))
-    return t.isNotNull() & as_element.isNotNull() & as_member.isNotNull()
+    plain = t.isNotNull() & as_element.isNotNull() & as_member.isNotNull()
+    return plain | M.is_long_value(t, t.isNotNull() & ~plain)
 
 
 def parse(text: Column | str) -> Column:
@@ -100,6 +104,14 @@ def integer_text(value: Column) -> Column:
     return F.when(is_json_integer(value), F.try_variant_get(value, "$", "decimal(38,0)").cast("string"))
 
 
+def integer_member(text: Column | str, key: str) -> Column:
+    """The digits of a top-level member that is written as an integer of any length, else NULL."""
+    t = _col(text)
+    raw = M.raw_member(t, key)
+    plain = integer_text(member(top_level(parse(t)), key))
+    return F.when(M.is_respelled(t), F.when(raw.rlike("^-?[0-9]+$"), raw)).otherwise(plain)
+
+
 def value_text(value: Column) -> Column:
     """A payload member rendered as report text.
 
@@ -179,10 +191,36 @@ def canonical_text(text: str) -> str | None:
             text, parse_float=decimal.Decimal, parse_int=decimal.Decimal, parse_constant=_refuse_constant, object_pairs_hook=dict
         )
         return _dump(value)
-    except (ValueError, RecursionError, ArithmeticError):
+    except RecursionError:  # too deep to sort keys in: the text itself, without white space
+        return M.without_space(text)
+    except (ValueError, ArithmeticError):
         return None
 
 
+def canonical_members_text(text: str) -> dict[str, str]:
+    """The canonical text of each top-level member; empty for anything but an object."""
+    return {k: canonical_text(v) for k, v in (M.raw_members(text) or {}).items()}
+
+
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def _canonical_members_exact(texts: pd.Series) -> pd.Series:
+    return pd.Series([canonical_members_text(t) if isinstance(t, str) else None for t in texts], dtype=object)
+
+
+def canonical_members(text: Column | str) -> Column:
+    """The top-level members of an object as canonical texts by name; an empty map for other values."""
+    t = _col(text)
+    exact = _needs_exact(t)
+    plain = F.transform_values(top_level(parse(t)), lambda k, v: F.coalesce(F.to_json(v), F.lit("null")))
+    nothing = F.create_map().cast("map<string,string>")
+    return F.coalesce(F.when(exact, _canonical_members_exact(F.when(exact, t))).otherwise(plain), nothing)
+
+
+def _needs_exact(text: Column) -> Column:
+    """Whether a text may hold what the VARIANT parser rounds or refuses."""
+    return text.rlike(_INEXACT_NUMBER) | ((F.length(text) > M.LONG_TEXT) & parse(text).isNull())
+
+
 @F.pandas_udf(T.StringType())
 def _canonical_exact(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: canonical_text(t) if isinstance(t, str) else None)
@@ -232,5 +270,5 @@ def canonical(text: Column | str) -> Column:
     decimals; every other row stays in Spark's own parser. The UDF receives NULL for those rows.
     """
     t = _col(text)
-    inexact = t.rlike(_INEXACT_NUMBER)
+    inexact = _needs_exact(t)
     return F.when(inexact, _canonical_exact(F.when(inexact, t))).otherwise(F.to_json(parse(t)))

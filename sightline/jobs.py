@@ -2,15 +2,22 @@
 
 Each job takes a SparkSession and the folder that holds the input tables
 (`dump_items.parquet`, `datasets.parquet`, ...) and returns a lazy DataFrame. Jobs derive
-records, sightings and entity keys from the delivery log on the fly; the stored-table workflow
-(ingest once, read many times) lives in `sightline.plans.store`.
+records, sightings and entity keys from the delivery log on the fly. Jobs that are about stored tables
+fill a new `DatasetStore` below the checkpoint folder and return what they wrote there.
 """
 
 from __future__ import annotations
 
+import hashlib
+import unicodedata
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.callbacks import payload_dict
 from sightline.operators import activity as A
 from sightline.operators import cache as C
 from sightline.operators import completeness
@@ -20,6 +27,8 @@ from sightline.operators import lifecycle as L
 from sightline.operators import payloads as P
 from sightline.operators import quantiles as Q
 from sightline.operators import reports as R
+from sightline.operators import versions as V
+from sightline.plans.sizing import written
 from sightline.plans.store import DatasetStore
 from sightline.plans.tracker import Tracker
 from sightline.session import configure, work_folder
@@ -32,6 +41,14 @@ def tracker(spark: SparkSession, root: str, **kw) -> Tracker:
     return Tracker.from_items(read_items(spark, root), read_table(spark, root, "datasets"), **kw)
 
 
+def ingested(spark: SparkSession, root: str, with_cache: bool = False) -> DatasetStore:
+    """A new store that holds the whole delivery log."""
+    store = DatasetStore(spark, work_folder(spark, "store"), with_cache=with_cache)
+    store.init_tables()
+    store.load(_items(spark, root))
+    return store
+
+
 # ---------------------------------------------------------------------------- lifecycle
 
 
@@ -89,18 +106,19 @@ def ingest_timestamp(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Batches rejected as a whole, with the first offending item."""
-    return tracker(spark, root).quarantine
+    """Batches rejected as a whole, with the first offending item, from the quarantine table."""
+    return I.quarantine(I.batch_verdicts(ingested(spark, root).table("quarantine")))
 
 
 def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Records stored by ingest: one per distinct (dataset, hash), first delivery winning."""
-    return tracker(spark, root).records_with_counts.select("dataset", "hash", "json_data", "page_number", "first_item", "n_sightings")
+    store = ingested(spark, root)
+    return I.with_sighting_counts(store.table("records"), store.table("sightings")).select("dataset", "hash", "json_data", "page_number", "first_item", "n_sightings")
 
 
 def ingest_sightings(spark: SparkSession, root: str) -> DataFrame:
-    """The sightings log: one row per accepted item."""
-    return tracker(spark, root).sightings
+    """The stored sightings log: one row per accepted item."""
+    return ingested(spark, root).table("sightings")
 
 
 def batch_ingest_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -156,8 +174,34 @@ def approx_top_records(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 
 def enrich_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Entity keys backfilled from each payload's register key."""
-    return tracker(spark, root).keys
+    """Entity keys backfilled from each payload's register key, as stored."""
+    store = ingested(spark, root)
+    store.enrich(read_table(spark, root, "datasets"))
+    return store.table("entity_keys")
+
+
+def name_and_region_key(text: str) -> str:
+    """An entity key from a payload's name, in Unicode form NFC, and region; empty unless both are given."""
+    payload = payload_dict(text) or {}
+    name, region = payload.get("name"), payload.get("region")
+    if not (isinstance(name, str) and isinstance(region, str) and name and region):
+        return ""
+    return hashlib.sha256(f"{unicodedata.normalize('NFC', name)}\n{region}".encode(errors="surrogatepass")).hexdigest()
+
+
+def callback_entity_keys(spark: SparkSession, root: str, key: Callable[[str], str | None] = name_and_region_key) -> DataFrame:
+    """Keys that the caller's code finds for records without a register key, appended to the stored ones."""
+    store, datasets = ingested(spark, root), read_table(spark, root, "datasets")
+    store.enrich(datasets)
+    known = written(store.table("entity_keys"), "known-keys")
+    store.enrich(datasets, key)
+    return store.table("entity_keys").join(known, ["dataset", "hash"], "left_anti")
+
+
+def key_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Payload uids whose register key changed between sightings, which splits their entity."""
+    t = tracker(spark, root)
+    return V.key_changes(t.sightings, E.uids(t.records), t.keys)
 
 
 def pending_records(spark: SparkSession, root: str) -> DataFrame:
@@ -248,6 +292,27 @@ def payload_changes(spark: SparkSession, root: str) -> DataFrame:
     return A.payload_changes(tracker(spark, root).daily_presence())
 
 
+def field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The payload fields that each new version of an entity added, removed or altered."""
+    t = tracker(spark, root)
+    return V.field_changes(A.payload_changes(t.daily_presence()), written(t.records, "records"))
+
+
+def register_versions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The table of all entity versions with their validity dates, written to `folder`."""
+    t, path = tracker(spark, root), folder or work_folder(spark, "versions")
+    versions = V.register_versions(t.presence_days, t.records)
+    versions.write.partitionBy("dataset").parquet(path)
+    return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)
+
+
+def doubtful_exclusions(spark: SparkSession, root: str) -> DataFrame:
+    """Departures first seen on a date that wasn't loaded in full, and the date that confirms them."""
+    t = tracker(spark, root)
+    loaded = completeness.snapshot_completeness(t.dated, t.datasets, read_table(spark, root, "dumps"), read_table(spark, root, "dump_batches"))
+    return V.doubtful_exclusions(t.lifecycle(), t.calendar, loaded)
+
+
 def version_reverts(spark: SparkSession, root: str) -> DataFrame:
     """Changes back to a payload shown before."""
     return A.version_reverts(tracker(spark, root).daily_presence())
@@ -352,9 +417,10 @@ def lifecycle_changes(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
-    """What the deletion requests remove: per requested record, requests, found, sightings."""
-    t = tracker(spark, root)
-    return P.deletion_report(read_table(spark, root, "record_deletions"), t.records, t.sightings)
+    """Delete the requested records from the stored tables: per record, requests, found, sightings removed."""
+    store = ingested(spark, root)
+    store.enrich(read_table(spark, root, "datasets"))
+    return store.delete(read_table(spark, root, "record_deletions"))
 
 
 def lifecycle_after_deletes(spark: SparkSession, root: str) -> DataFrame:
@@ -376,9 +442,25 @@ def _writes(spark: SparkSession, root: str):
 
 
 def cache_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The cache after applying all writes: last accepted write per key."""
-    w, d = _writes(spark, root)
-    return C.current_cache(C.accepted_writes(w, d))
+    """The stored cache after applying all writes: last accepted write per key."""
+    store = DatasetStore(spark, work_folder(spark, "store"), with_cache=True)
+    store.init_tables()
+    store.cache_put(*_writes(spark, root))
+    return store.cache()
+
+
+def payload_length(text: str) -> str:
+    """A response that states how many characters a payload has."""
+    return f'{{"length":{len(text)}}}'
+
+
+def fill_responses(spark: SparkSession, root: str, answer: Callable[[str], str | None] = payload_length) -> DataFrame:
+    """Every current payload's cached response; the caller's code answers those that had none."""
+    store = DatasetStore(spark, work_folder(spark, "store"), with_cache=True)
+    store.init_tables()
+    writes, datasets = _writes(spark, root)
+    store.cache_put(writes, datasets)
+    return store.fill_responses(lifecycle_view(spark, root), datasets, answer)
 
 
 def cache_rejected_writes(spark: SparkSession, root: str) -> DataFrame:
@@ -443,6 +525,42 @@ def view_scan(spark: SparkSession, root: str, dataset: str | None = None) -> Dat
     return lifecycle_view(spark, root).filter(F.col("dataset") == dataset).select("entity_id", "json_data", "dt_inclusion", "dt_exclusion")
 
 
+def largest_dataset(items: DataFrame) -> str:
+    """The dataset with most delivered rows, of several the first by name."""
+    return items.groupBy("dataset").count().orderBy(F.desc("count"), "dataset").first()["dataset"]
+
+
+def full_address(payload: dict) -> str:
+    """City and street of a payload's address; empty unless both are given."""
+    address = payload.get("address")
+    parts = [address.get("city"), address.get("street")] if isinstance(address, dict) else [None]
+    return ", ".join(parts) if all(isinstance(x, str) for x in parts) else ""
+
+
+def named_view_export(
+    spark: SparkSession,
+    root: str,
+    dataset: str | None = None,
+    columns: Sequence[str] = ("name", "status", "full_address"),
+    keep: Callable[[dict], bool] | None = None,
+    compute: Mapping[str, Callable[[dict], Any]] | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Publish a register's lifecycle as a lasting view and export a report from it by name.
+
+    By default it is the largest register, revoked entries are dropped, and `full_address` is computed.
+    """
+    store, datasets = ingested(spark, root), read_table(spark, root, "datasets")
+    store.enrich(datasets)
+    dataset = dataset or largest_dataset(_items(spark, root))
+    zone = datasets.filter(F.col("dataset") == dataset).select("snapshot_tz").first()
+    view = f"register_{uuid.uuid4().hex[:12]}"
+    store.publish_register(view, dataset, zone[0] if zone else "UTC")
+    return R.export_view(
+        spark, view, folder or work_folder(spark, "report"), columns, keep or _keep_not_revoked, compute or {"full_address": full_address}
+    )
+
+
 def report_filter(spark: SparkSession, root: str) -> DataFrame:
     """Each report's rows kept by its payload filter."""
     return R.filtered(_report_rows(spark, root)).select("report_id", "entity_id", "json_data")
@@ -543,9 +661,9 @@ def jdbc_tables(spark: SparkSession, root: str, url: str | None = None, properti
 
 
 def json_source(spark: SparkSession, root: str) -> DataFrame:
-    """Write the delivery log as JSON Lines dump files, one per batch, and read them back."""
+    """Write the delivery log as JSON Lines dump files, one per page, and read them back."""
     folder = work_folder(spark, "dumps")
-    write_dump_files(_items(spark, root), folder).write.format("noop").mode("overwrite").save()
+    write_dump_files(_items(spark, root), folder)
     return read_dump_files(spark, folder)
 
 

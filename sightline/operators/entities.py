@@ -92,16 +92,15 @@ def entity_map(recs: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def _uids(recs: DataFrame) -> DataFrame:
+def uids(recs: DataFrame) -> DataFrame:
     """The exact integer `uid` of each object payload, when it has one."""
     configure_for(recs)
-    members = J.top_level(J.parse("json_data"))
-    return recs.select("dataset", "hash", J.integer_text(J.member(members, "uid")).alias("uid"))
+    return recs.select("dataset", "hash", J.integer_member("json_data", "uid").alias("uid"))
 
 
 def key_conflicts(recs: DataFrame, keys: DataFrame) -> DataFrame:
     """Entity keys whose records carry two or more distinct integer uids."""
-    keyed = keys.select("dataset", "hash", "person_hash").join(_uids(recs), ["dataset", "hash"])
+    keyed = keys.select("dataset", "hash", "person_hash").join(uids(recs), ["dataset", "hash"])
     per_uid = keyed.groupBy("dataset", "person_hash", "uid").agg(F.count("*").alias("n"))
     return (
         per_uid.groupBy("dataset", "person_hash")
@@ -118,7 +117,7 @@ def key_closure(recs: DataFrame, keys: DataFrame) -> DataFrame:
     never come first.
     """
     by_key = keys.select("dataset", "hash", F.concat(F.lit("k:"), "person_hash").alias("link"))
-    by_uid = _uids(recs).filter(F.col("uid").isNotNull()).select("dataset", "hash", F.concat(F.lit("u:"), "uid").alias("link"))
+    by_uid = uids(recs).filter(F.col("uid").isNotNull()).select("dataset", "hash", F.concat(F.lit("u:"), "uid").alias("link"))
     node = lambda name: F.struct("dataset", F.col(name).alias("name"))
     found = connected_components(by_key.unionByName(by_uid).select(node("hash").alias("a"), node("link").alias("b")))
     labels = found.select(F.col("node.dataset").alias("dataset"), F.col("node.name").alias("hash"), F.col("component.name").alias("label"))

@@ -18,16 +18,19 @@ dict and runs in an Arrow-batched UDF.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.functions import json as J
+from sightline.functions.callbacks import payload_functions
+from sightline.functions.members import respelled_members
+from sightline.plans.sizing import written
 from sightline.session import configure_for
 
 # Labels of the three base columns of every report: the payload, the record inclusion date and
@@ -44,11 +47,17 @@ SHEET_ROWS = 1_048_575
 def _parsed(rows: DataFrame) -> DataFrame:
     configure_for(rows)
     v = J.parse("json_data")
-    return rows.withColumn("_members", J.top_level(v)).withColumn(
-        "_decodable", F.col("_members").isNotNull() | F.coalesce(J.variant_type(v) == F.lit("VOID"), F.lit(False))
+    texts = respelled_members(F.col("json_data"))
+    return rows.withColumns({"_members": J.top_level(v), "_texts": texts}).withColumn(
+        "_decodable", F.col("_members").isNotNull() | F.col("_texts").isNotNull() | F.coalesce(J.variant_type(v) == F.lit("VOID"), F.lit(False))
     )
 
 
+def member_cell(key: Column) -> Column:
+    """A payload member as report text; numbers keep the digits they are written with."""
+    return F.when(F.col("_texts").isNotNull(), F.try_element_at("_texts", key)).otherwise(J.value_text(J.member(F.col("_members"), key)))
+
+
 def report_rows(lifecycle: DataFrame, specs: DataFrame) -> DataFrame:
     """Every report paired with its dataset's lifecycle rows, payload parsed once."""
     s = specs.select("report_id", "dataset", "extract_keys", "drop_key", "drop_value", "lookup_key", "lookup_map", "lookup_column")
@@ -84,7 +93,7 @@ def _extras(kept: DataFrame) -> DataFrame:
 def extracted(kept: DataFrame) -> DataFrame:
     """Values of extract keys that are not the report's computed column."""
     ex = _extras(kept).filter(F.col("lookup_column").isNull() | (F.col("key") != F.col("lookup_column")))
-    return ex.select("report_id", "entity_id", "position", "key", J.value_text(J.member(F.col("_members"), F.col("key"))).alias("value"))
+    return ex.select("report_id", "entity_id", "position", "key", member_cell(F.col("key")).alias("value"))
 
 
 def computed(kept: DataFrame, value_maps: DataFrame) -> DataFrame:
@@ -136,7 +145,7 @@ def cells(kept: DataFrame, value_maps: DataFrame) -> DataFrame:
         lambda k, i: F.struct(
             (i + len(BASE_LABELS) + 1).alias("position"),
             k.alias("column_name"),
-            F.when(_is_lookup_column(k), F.col("_mapped")).otherwise(J.value_text(J.member(F.col("_members"), k))).alias("cell"),
+            F.when(_is_lookup_column(k), F.col("_mapped")).otherwise(member_cell(k)).alias("cell"),
         ),
     )
     return (
@@ -299,6 +308,32 @@ def export_reports(
     )
 
 
+def export_view(
+    spark: SparkSession,
+    view: str,
+    folder: str,
+    columns: Sequence[str] = (),
+    keep: Callable[[dict], bool] | None = None,
+    compute: Mapping[str, Callable[[dict], Any]] | None = None,
+    fmt: str = "csv",
+) -> DataFrame:
+    """Read a published lifecycle by name, filter and widen it with caller code, and write it to `folder`.
+
+    `keep` and the functions of `compute` get the payload as a dict. A column comes from its function
+    if it has one, else from the payload member of that name. Payloads that are no objects are kept
+    with empty columns. Returns the written rows: entity_id, json_data, both dates, then the columns.
+    """
+    own = {name: fn for name, fn in (compute or {}).items() if name in columns}
+    rows = _parsed(spark.table(view)).withColumn("_called", payload_functions(keep, own)("json_data")).filter("_called.keep")
+    place = {name: i for i, name in enumerate(own)}
+    cells = [F.col("_called.cells")[place[c]] if c in own else member_cell(F.lit(c)) for c in columns]
+    names = unique_names(["entity_id", "json_data", "dt_inclusion", "dt_exclusion", *columns])
+    result = written(rows.select(*names[:4], *(cell.alias(name) for cell, name in zip(cells, names[4:]))), "report-rows")
+    labels = unique_names([*BASE_LABELS, *columns])
+    write_report(result.drop("entity_id").toDF(*labels), folder, fmt)
+    return result
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write one report folder; CSV parts carry a header and fit one spreadsheet sheet each."""
     w = df.write.mode("overwrite").option("maxRecordsPerFile", SHEET_ROWS)

@@ -24,13 +24,20 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions import json as J
+from sightline.functions.callbacks import text_function
+
 from sightline.operators import cache as C
 from sightline.operators import entities as E
 from sightline.operators import ingest as I
 from sightline.operators import payloads as P
+from sightline.plans.published import publish
+from sightline.plans.sizing import written
 from sightline.plans.tracker import Tracker
 from sightline.session import checkpoint_dir, configure
 from sightline.sources import fs
@@ -41,8 +48,9 @@ SCHEMAS = {
     "entity_keys": E.KEY_SCHEMA,
     "quarantine": I.ITEM_SCHEMA + ", valid BOOLEAN",
     "responses": "dataset STRING, hash STRING, response STRING, write_id BIGINT, written_at TIMESTAMP",
+    "published": "view STRING, dataset STRING, zone STRING",
 }
-PARTITIONS = {"records": ["dataset"], "sightings": ["dataset"], "entity_keys": ["dataset"]}
+PARTITIONS = {"records": ["dataset"], "sightings": ["dataset"]}
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -103,19 +111,28 @@ class DatasetStore:
     def table(self, name: str) -> DataFrame:
         if name == "responses" and not self.with_cache:
             raise CacheDisabled("this store has no response cache")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name)).select(*self._columns(name))
+
+    def _columns(self, table: str) -> list[str]:
+        return [f.split()[0] for f in SCHEMAS[table].split(", ")]
 
     def _write(self, df: DataFrame, table: str, version: int | None = None, mode: str = "append") -> None:
         path = f"{self.path}/{table}/v{version}" if version is not None else self.location(table)
-        w = df.select(*[f.split()[0] for f in SCHEMAS[table].split(", ")]).write.mode(mode)
-        if table in PARTITIONS:
-            w = w.partitionBy(*PARTITIONS[table])
-        w.parquet(path)
+        rows = df.select(*self._columns(table))
+        if table in PARTITIONS:  # a few files for each partition; large partitions are split over tasks
+            rows.hint("rebalance", *PARTITIONS[table]).write.mode(mode).partitionBy(*PARTITIONS[table]).parquet(path)
+            if version is not None:  # a file without rows, so that readers find the columns of an empty table
+                rows.drop("dataset").limit(0).write.mode("overwrite").parquet(f"{path}/dataset=__HIVE_DEFAULT_PARTITION__")
+        else:
+            rows.write.mode(mode).parquet(path)
 
     def _rewrite(self, df: DataFrame, table: str) -> None:
         """Write `df` as the next version of `table`; it becomes current once committed."""
         nxt = self._versions(table)[-1] + 1
         self._write(df, table, version=nxt, mode="overwrite")
+        if self._versions("published"):  # published views read a table's newest version
+            for row in self.table("published").collect():
+                self._publish(row["view"], row["dataset"], row["zone"])
 
     # ------------------------------------------------------------------ ingest
 
@@ -159,6 +176,20 @@ class DatasetStore:
             self._rewrite(left, "sightings")
             self.register_views()
 
+    def load(self, items: DataFrame) -> None:
+        """Fill a new store from a whole delivery log; payload texts are moved once.
+
+        `ingest` does the same for logs that arrive bit by bit, and completes a load that was interrupted.
+        """
+        if any(self.table(t).limit(1).count() for t in ("records", "sightings", "quarantine")):
+            raise ValueError("the store already has rows; use ingest()")
+        verdicts = written(I.verdicts_from_stamps(I.batch_stamps(I.judged_items(items))), "verdicts")
+        rejected = items.join(I.quarantine(verdicts).select("batch_id"), "batch_id", "left_semi")
+        self._write(I.delivered_items(rejected), "quarantine")
+        self._write(I.records(items, verdicts), "records")
+        self._write(I.sightings(I.accepted_items(items, verdicts)), "sightings")
+        self.register_views()
+
     def ingest(self, items: DataFrame) -> dict:
         """Validate, quarantine and store a delivery of items, in any order and any split.
 
@@ -202,13 +233,21 @@ class DatasetStore:
 
     # ------------------------------------------------------------------ entities
 
-    def enrich(self, datasets: DataFrame, key=None) -> int:
+    def enrich(self, datasets: DataFrame, key: Column | Callable[[str], str | None] | None = None) -> int:
         """Append entity keys for records that have none. `key` may be a Column over the record
-        columns (or an Arrow UDF call); by default the dataset's key field is read from the
-        payload. Returns the number of keys added."""
+        columns, or a Python function of the payload text; by default the dataset's key field is
+        read from the payload. Records with a key never reach the function, and its answers are
+        written before they are used, so it runs once for each. Returns the number of keys added."""
         recs, existing = self.table("records"), self.table("entity_keys")
-        new = E.derive_keys(recs, datasets, existing) if key is None else E.derive_keys_with(recs, key, existing)
-        new = new.checkpoint()
+        if key is None:
+            new = E.derive_keys(recs, datasets, existing)
+        elif isinstance(key, Column):
+            new = E.derive_keys_with(recs, key, existing)
+        else:
+            pending = recs.join(existing.select("dataset", "hash"), ["dataset", "hash"], "left_anti")
+            answers = written(pending.select("dataset", "hash", text_function(key)("json_data").alias("answer")), "key-answers")
+            new = E.derive_keys_with(answers, F.col("answer"))
+        new = written(new, "new-keys")
         n = new.count()
         if n:
             self._write(new, "entity_keys")
@@ -245,6 +284,29 @@ class DatasetStore:
             raise CacheDisabled("this store has no response cache")
         return C.current_cache(self.table("responses"))
 
+    def fill_responses(self, payloads: DataFrame, datasets: DataFrame, answer: Callable[[str], str | None]) -> DataFrame:
+        """Answer payloads from the cache, asking `answer` once for each text that isn't cached.
+
+        `payloads` has dataset and json_data; registers whose cache is off are left out. Answers that
+        are one JSON value are stored under the text's content hash; others give NULL and are asked
+        for again next time. Returns dataset, hash, response and computed, one row per text.
+        """
+        on = datasets.filter("cache_enabled").select("dataset")
+        texts = payloads.filter("json_data IS NOT NULL").join(on, "dataset", "left_semi").groupBy(
+            "dataset", I.content_hash("json_data").alias("hash")
+        )
+        cached = self.cache().select("dataset", "hash", F.struct("response").alias("entry"))
+        asked = written(texts.agg(F.first("json_data").alias("json_data")).join(cached, ["dataset", "hash"], "left"), "asked")
+        answers = asked.filter("entry IS NULL").select("dataset", "hash", text_function(answer)("json_data").alias("response"))
+        new = written(answers, "answers").withColumn("response", F.when(J.is_strict_json("response"), F.col("response")))
+        last = self.table("responses").agg(F.max("write_id")).first()[0] or 0
+        stored = new.filter("response IS NOT NULL").withColumns(
+            {"write_id": F.monotonically_increasing_id() + last + 1, "written_at": F.current_timestamp()}
+        )
+        self._write(stored, "responses")
+        hits = asked.filter("entry IS NOT NULL").select("dataset", "hash", "entry.response", F.lit(False).alias("computed"))
+        return hits.unionByName(new.withColumn("computed", F.lit(True)))
+
     def cache_get(self, lookups: DataFrame, datasets: DataFrame) -> DataFrame:
         if not self.with_cache:
             raise CacheDisabled("this store has no response cache")
@@ -263,6 +325,20 @@ class DatasetStore:
         df.createOrReplaceTempView(view_name)
         return df
 
+    def publish_register(self, view: str, dataset: str, zone: str = "UTC") -> None:
+        """Publish one register's lifecycle as a lasting view of the catalog.
+
+        It reads the stored tables anew each time, so later batches count. When a table is rewritten,
+        for instance by a deletion, the view is published again.
+        """
+        if not self._versions("published"):
+            self._write(self.spark.createDataFrame([], SCHEMAS["published"]), "published", version=1, mode="overwrite")
+        self._publish(view, dataset, zone)
+        self._write(self.spark.createDataFrame([(view, dataset, zone)], SCHEMAS["published"]), "published")
+
+    def _publish(self, view: str, dataset: str, zone: str) -> None:
+        publish(self.spark, view, dataset, zone, {t: self.location(t) for t in ("records", "sightings", "entity_keys")})
+
     def sql_exec(self, query: str, args: dict | None = None) -> None:
         """Run a caller's SQL statement with named (`:name`) arguments over the store's views.
 

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from sightline.operators import entities as E
 from sightline.operators import ingest as I
 from sightline.operators import lifecycle as L
+from sightline.plans.sizing import written
 
 
 class Tracker:
@@ -70,15 +70,15 @@ class Tracker:
 
     @cached_property
     def stamps(self) -> DataFrame:
-        """Per-batch stamps and validity counts, the one place payloads are parsed; kept (about
+        """Per-batch stamps and validity counts, the one place payloads are parsed; written (about
         one row per batch) because the verdicts and the calendar are both derived from it."""
-        return I.batch_stamps(I.judged_items(self.items)).persist(StorageLevel.MEMORY_AND_DISK)
+        return written(I.batch_stamps(I.judged_items(self.items)), "stamps")
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """Per-batch verdicts, kept too (one row per batch): sightings, records and the calendar
+        """Per-batch verdicts, written too (one row per batch): sightings, records and the calendar
         all filter on them."""
-        return I.verdicts_from_stamps(self.stamps).persist(StorageLevel.MEMORY_AND_DISK)
+        return written(I.verdicts_from_stamps(self.stamps), "verdicts")
 
     @cached_property
     def quarantine(self) -> DataFrame:

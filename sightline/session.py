@@ -45,6 +45,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", "4g")  # in local mode the driver runs all tasks
     )
     for key, value in {**ADAPTIVE_SETTINGS, **JSON_SETTINGS}.items():
         builder = builder.config(key, value)

@@ -1,147 +1,52 @@
-"""Dump files: one JSON Lines file per batch, read back into the delivery-log schema.
+"""Dump files: JSON Lines, one file for each delivered page, read back into the delivery-log schema.
 
-File names carry the batch's fields, so the lines hold nothing but the raw item text:
+    <folder>/pages/dataset=.../batch_id=.../page_number=.../dt_us=.../received_us=.../part-*.txt
+    <folder>/items/part-*.parquet
 
-    dump__<dataset>__b<batch_id>__p<page_number>__d<dt micros or 'none'>__r<received_at micros>__i<ids>.jsonl
-
-`<dataset>` is the hex of its UTF-8 bytes, so names need no escaping. Rows of a batch that disagree on page,
-dt or received_at are written as one file per distinct combination, so nothing is lost.
-`<ids>` lists the item ids of the lines as runs of consecutive ids, `<first>-<last>x<copies>`
-joined by `.`, where each id repeats `copies` times in a row (a batch delivered twice lists every
-item twice). Lines are written in item_id order with `\\n`
-terminators and are otherwise byte-for-byte the item text. SQL NULL items cannot be lines and are
-left out; their ids are simply not listed.
-
-Writing streams rows through each task in (batch_id, item_id) order, so a task holds one line at
-a time, never a whole batch. Reading takes each file whole (a file is one page), splits it into
-lines and maps line positions to item ids with built-in array functions.
+A page's fields are its folder names, instants in microseconds. Rows of a batch that disagree in them go
+to files of their own. Lines hold nothing but the item texts, in item_id order. The items table lists
+each page's item ids, and how many lines each text takes, so a text with line breaks comes back whole.
+SQL NULL items can't be lines and are left out.
 """
 
 from __future__ import annotations
 
-import urllib.parse
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-_NAME = (
-    r"^dump__(?<ds>[0-9a-f]*)__b(?<b>-?\d+)__p(?<p>-?\d+)__d(?<d>none|-?\d+)__r(?<r>-?\d+)__i(?<i>[0-9x.\-]*)\.jsonl$"
-)
-_FIELDS = ["ds", "b", "p", "d", "r", "i"]
-
-
-def _runs(ids: list[int]) -> str:
-    """Run-length form of a sorted id list: consecutive ids with equal repeat counts."""
-    groups: list[tuple[int, int]] = []
-    for i in ids:
-        if groups and groups[-1][0] == i:
-            groups[-1] = (i, groups[-1][1] + 1)
-        else:
-            groups.append((i, 1))
-    runs: list[list[int]] = []
-    for i, k in groups:
-        if runs and runs[-1][1] + 1 == i and runs[-1][2] == k:
-            runs[-1][1] = i
-        else:
-            runs.append([i, i, k])
-    return ".".join(f"{a}-{b}x{k}" for a, b, k in runs)
-
-
-def _micros(v) -> str:
-    return "none" if v is None or pd.isna(v) else str(int(v))
+PAGE = ["dataset", "batch_id", "page_number", "dt_us", "received_us"]
+PAGE_SCHEMA = "dataset string, batch_id bigint, page_number int, dt_us bigint, received_us bigint"
 
 
-def _encode(dataset: str) -> str:
-    return dataset.encode("utf-8").hex()
-
-
-def _filesystem(target: str):
-    """A pyarrow file system and path for a local path, a `file:` URI or a remote URI."""
-    if target.startswith("file:"):
-        return pafs.LocalFileSystem(), urllib.parse.urlparse(target).path
-    if "://" in target:
-        return pafs.FileSystem.from_uri(target)
-    return pafs.LocalFileSystem(), target
-
-
-def write_dump_files(items: DataFrame, path: str) -> DataFrame:
-    """Write one file per batch under `path`; returns (batch_id, file) for the files written."""
-    target = path.rstrip("/")
-    fs, base = _filesystem(target)
-    fs.create_dir(base, recursive=True)
-    rows = (
-        items.filter(F.col("json_data").isNotNull())
-        .select(
-            "item_id", "batch_id", "dataset", "page_number", "json_data",
-            F.unix_micros("dt").alias("dt_us"), F.unix_micros("received_at").alias("received_us"),
-        )
-        .repartition("batch_id")
-        .sortWithinPartitions("batch_id", "page_number", "dt_us", "received_us", "item_id")
+def write_dump_files(items: DataFrame, path: str) -> None:
+    """Write one text file per page below `path`, and the table of their items."""
+    rows = items.filter("json_data IS NOT NULL").select(
+        "item_id", "json_data", "dataset", "batch_id", "page_number",
+        F.unix_micros("dt").alias("dt_us"), F.unix_micros("received_at").alias("received_us"),
     )
-
-    def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        local_fs, local_base = _filesystem(target)
-        state = {"stream": None, "tmp": None, "ids": [], "meta": None}
-        done = []
-
-        def close():
-            if state["stream"] is None:
-                return
-            state["stream"].close()
-            ds, b, p, d, r = state["meta"]
-            name = f"dump__{_encode(ds)}__b{b}__p{p}__d{d}__r{r}__i{_runs(state['ids'])}.jsonl"
-            local_fs.move(state["tmp"], f"{local_base}/{name}")
-            done.append((b, name))
-            state.update(stream=None, ids=[])
-
-        for pdf in parts:
-            for row in pdf.itertuples(index=False):
-                meta = (row.dataset, int(row.batch_id), int(row.page_number), _micros(row.dt_us), _micros(row.received_us))
-                if meta != state["meta"]:
-                    close()
-                    state["tmp"] = f"{local_base}/_tmp-{uuid.uuid4().hex}"
-                    state["stream"] = local_fs.open_output_stream(state["tmp"])
-                    state["meta"] = meta
-                state["stream"].write(row.json_data.encode("utf-8") + b"\n")
-                state["ids"].append(int(row.item_id))
-        close()
-        yield pd.DataFrame(done, columns=["batch_id", "file"])
-
-    return rows.mapInPandas(write, "batch_id BIGINT, file STRING")
+    pages = rows.repartition(*PAGE).sortWithinPartitions(*PAGE, "item_id")
+    pages.select("json_data", *PAGE).write.partitionBy(*PAGE).option("lineSep", "\n").text(f"{path.rstrip('/')}/pages")
+    item = F.struct("item_id", F.regexp_count("json_data", F.lit("\n")).alias("breaks"))
+    listed = rows.groupBy(*PAGE).agg(F.sort_array(F.collect_list(item)).alias("items"))  # a page is small
+    listed.write.parquet(f"{path.rstrip('/')}/items")
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read dump files back into the delivery-log columns, one row per line."""
-    files = spark.read.format("text").option("wholetext", True).load(path.rstrip("/") + "/dump__*.jsonl")
-    named = files.select("value", F.col("_metadata.file_name").alias("name"))
-    for f in _FIELDS:
-        named = named.withColumn(f"_{f}", F.regexp_extract("name", _NAME, _FIELDS.index(f) + 1))
-    lines = F.split(F.col("value"), "\n")
-    # A file ends with a terminator, so the last split element is empty and is dropped.
-    body = F.slice(lines, 1, F.size(lines) - 1)
-    runs = F.transform(
-        F.split(F.col("_i"), r"\."),
-        lambda r: F.named_struct(
-            F.lit("a"), F.split(F.split(r, "x")[0], "-")[0].cast("long"),
-            F.lit("b"), F.split(F.split(r, "x")[0], "-")[1].cast("long"),
-            F.lit("k"), F.split(r, "x")[1].cast("int"),
-        ),
+    """Read dump files back into the delivery-log columns, one row per item."""
+    pages = spark.read.schema(f"value string, {PAGE_SCHEMA}").text(f"{path.rstrip('/')}/pages", wholetext=True)
+    items = spark.read.schema(f"{PAGE_SCHEMA}, items array<struct<item_id:bigint,breaks:int>>").parquet(f"{path.rstrip('/')}/items")
+    same = [pages[c].eqNullSafe(items[c]) for c in PAGE]
+    start = lambda i: F.aggregate(F.slice("items", 1, i), F.lit(1), lambda line, item: line + item["breaks"] + 1)
+    texts = F.transform(
+        "items", lambda item, i: F.struct(item["item_id"].alias("item_id"), F.array_join(F.slice("lines", start(i), item["breaks"] + 1), "\n").alias("text"))
     )
-    ids = F.flatten(F.transform(runs, lambda r: F.flatten(F.transform(F.sequence(r["a"], r["b"]), lambda i: F.array_repeat(i, r["k"])))))
-    exploded = named.select(
-        F.col("_b").cast("long").alias("batch_id"),
-        F.decode(F.unhex("_ds"), "UTF-8").alias("dataset"),
-        F.col("_p").cast("int").alias("page_number"),
-        F.when(F.col("_d") == "none", F.lit(None)).otherwise(F.timestamp_micros(F.col("_d").cast("long"))).alias("dt"),
-        F.timestamp_micros(F.col("_r").cast("long")).alias("received_at"),
-        F.when(F.col("_i") == "", F.array().cast("array<long>")).otherwise(ids).alias("_ids"),
-        F.posexplode(body).alias("_pos", "json_data"),
+    # Without line breaks in texts, the nth line is the nth item.
+    plain = F.arrays_zip(F.col("items.item_id").alias("item_id"), F.slice("lines", F.lit(1), F.size("items")).alias("text"))
+    broken = F.exists("items", lambda item: item["breaks"] > 0)
+    found = pages.join(items, same).withColumn("lines", F.split("value", "\n")).select(
+        *[pages[c] for c in PAGE], F.explode(F.when(broken, texts).otherwise(plain)).alias("item")
     )
-    return exploded.select(
-        F.element_at("_ids", F.col("_pos") + 1).alias("item_id"), "batch_id", "dataset", "page_number", "dt", "received_at", "json_data"
+    return found.select(
+        "item.item_id", "batch_id", "dataset", "page_number",
+        F.timestamp_micros("dt_us").alias("dt"), F.timestamp_micros("received_us").alias("received_at"), F.col("item.text").alias("json_data"),
     )

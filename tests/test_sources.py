@@ -11,14 +11,13 @@ from tests.conftest import ts
 
 def test_dump_files_round_trip(spark, scratch):
     log = Log("reg_a")
-    # Made-up items: spaces kept, escapes, NFD letters, an invalid text and a SQL NULL.
-    log.batch(['  {"a":1} ', '{"x":"\\u00e9"}', '{"n":"é"}', "{broken", None], ts("2026-02-01 10:00"), page=3)
+    # Made-up items: spaces kept, line breaks, escapes, NFD letters, an invalid text and a SQL NULL.
+    log.batch(['  {"a":1} ', '{\n"b":\r\n2}\n', "\n", "", '{"x":"\\u00e9"}', '{"n":"é"}', "{broken", None], ts("2026-02-01 10:00"), page=3)
     log.batch(['[1]', '"s"'], None, page=1, received_at=ts("2026-02-02 11:00"))
     rows = list(log.rows)
     log.rows += [r for r in rows if r[1] == 2]  # a batch delivered twice
     items = log.df(spark)
-    written = write_dump_files(items, f"{scratch}/dumps").collect()
-    assert len(written) == 2
+    write_dump_files(items, f"{scratch}/dumps")
     back = read_dump_files(spark, f"{scratch}/dumps")
     want = Counter(tuple(r) for r in items.filter(F.col("json_data").isNotNull()).collect())
     got = Counter(tuple(r) for r in back.select(*items.columns).collect())
