@@ -1,12 +1,12 @@
 """Dump files: JSON Lines, one file for each delivered page, read back into the delivery-log schema.
 
-    <folder>/pages/dataset=.../batch_id=.../page_number=.../dt_us=.../received_us=.../part-*.txt
-    <folder>/items/part-*.parquet
+    <folder>/lines/page=<digest of the page's fields>/part-*.txt
+    <folder>/pages/part-*.parquet
 
-A page's fields are its folder names, instants in microseconds. Rows of a batch that disagree in them go
-to files of their own. Lines hold nothing but the item texts, in item_id order. The items table lists
-each page's item ids, and how many lines each text takes, so a text with line breaks comes back whole.
-SQL NULL items can't be lines and are left out.
+Lines hold nothing but the item texts, in item_id order. The pages table has the fields of each page, its
+item ids, and how many line breaks each text has, so that texts with line breaks come back whole. Rows
+of a batch that disagree in dt or received_at go to files of their own. SQL NULL items can't be lines
+and are left out.
 """
 
 from __future__ import annotations
@@ -14,28 +14,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PAGE = ["dataset", "batch_id", "page_number", "dt_us", "received_us"]
-PAGE_SCHEMA = "dataset string, batch_id bigint, page_number int, dt_us bigint, received_us bigint"
+PAGE = ["dataset", "batch_id", "page_number", "dt", "received_at"]
+PAGES_SCHEMA = (
+    "page string, dataset string, batch_id bigint, page_number int, dt timestamp, received_at timestamp, "
+    "items array<struct<item_id:bigint,breaks:int>>"
+)
 
 
 def write_dump_files(items: DataFrame, path: str) -> None:
     """Write one text file per page below `path`, and the table of their items."""
-    rows = items.filter("json_data IS NOT NULL").select(
-        "item_id", "json_data", "dataset", "batch_id", "page_number",
-        F.unix_micros("dt").alias("dt_us"), F.unix_micros("received_at").alias("received_us"),
-    )
-    pages = rows.repartition(*PAGE).sortWithinPartitions(*PAGE, "item_id")
-    pages.select("json_data", *PAGE).write.partitionBy(*PAGE).option("lineSep", "\n").text(f"{path.rstrip('/')}/pages")
+    page = F.sha2(F.to_json(F.struct(*PAGE)), 256).alias("page")
+    rows = items.filter("json_data IS NOT NULL").select(page, "item_id", "json_data", *PAGE)
+    lines = rows.repartition("page").sortWithinPartitions("page", "item_id").select("json_data", "page")
+    lines.write.partitionBy("page").option("lineSep", "\n").text(f"{path.rstrip('/')}/lines")
     item = F.struct("item_id", F.regexp_count("json_data", F.lit("\n")).alias("breaks"))
-    listed = rows.groupBy(*PAGE).agg(F.sort_array(F.collect_list(item)).alias("items"))  # a page is small
-    listed.write.parquet(f"{path.rstrip('/')}/items")
+    listed = rows.groupBy("page", *PAGE).agg(F.sort_array(F.collect_list(item)).alias("items"))  # a page is small
+    listed.write.parquet(f"{path.rstrip('/')}/pages")
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     """Read dump files back into the delivery-log columns, one row per item."""
-    pages = spark.read.schema(f"value string, {PAGE_SCHEMA}").text(f"{path.rstrip('/')}/pages", wholetext=True)
-    items = spark.read.schema(f"{PAGE_SCHEMA}, items array<struct<item_id:bigint,breaks:int>>").parquet(f"{path.rstrip('/')}/items")
-    same = [pages[c].eqNullSafe(items[c]) for c in PAGE]
+    files = spark.read.schema("value string, page string").text(f"{path.rstrip('/')}/lines", wholetext=True)
+    pages = spark.read.schema(PAGES_SCHEMA).parquet(f"{path.rstrip('/')}/pages")
     start = lambda i: F.aggregate(F.slice("items", 1, i), F.lit(1), lambda line, item: line + item["breaks"] + 1)
     texts = F.transform(
         "items", lambda item, i: F.struct(item["item_id"].alias("item_id"), F.array_join(F.slice("lines", start(i), item["breaks"] + 1), "\n").alias("text"))
@@ -43,10 +43,9 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     # Without line breaks in texts, the nth line is the nth item.
     plain = F.arrays_zip(F.col("items.item_id").alias("item_id"), F.slice("lines", F.lit(1), F.size("items")).alias("text"))
     broken = F.exists("items", lambda item: item["breaks"] > 0)
-    found = pages.join(items, same).withColumn("lines", F.split("value", "\n")).select(
-        *[pages[c] for c in PAGE], F.explode(F.when(broken, texts).otherwise(plain)).alias("item")
+    found = files.join(pages, "page").withColumn("lines", F.split("value", "\n")).select(
+        *PAGE, F.explode(F.when(broken, texts).otherwise(plain)).alias("item")
     )
     return found.select(
-        "item.item_id", "batch_id", "dataset", "page_number",
-        F.timestamp_micros("dt_us").alias("dt"), F.timestamp_micros("received_us").alias("received_at"), F.col("item.text").alias("json_data"),
+        "item.item_id", "batch_id", "dataset", "page_number", "dt", "received_at", F.col("item.text").alias("json_data")
     )
