@@ -1,7 +1,7 @@
 """Column functions over JSON payload text.
 
-Everything here is a built-in Spark expression, so it runs inside whole-stage code generation on
-the executors. Payloads are kept as text at rest and parsed to `VARIANT` on demand. Callers must
+Built-in Spark expressions do the work inside whole-stage code generation; only texts that Spark's
+parser would round or refuse go through Arrow-batched Python steps. Payloads are kept as text at rest and parsed to `VARIANT` on demand. Callers must
 run `sightline.session.configure` first so that repeated object keys parse, the last one winning.
 """
 

@@ -5,7 +5,6 @@ import random
 import unicodedata
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from sightline import jobs
