@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from sightline.llm.batches import flat, runs, slices, span_hashes
 
 UNKNOWN = "und"
-LONGEST_WORD = 32
+LONGEST_WORD = 32  # bytes, also of the longest piece
+LONG_WORDS_AT_ONCE = 10_000
 DOCS_PER_LANGUAGE = 400
+SAMPLE_BUCKETS = 64
 ITERATIONS = 4
 
 # Bytes that can be part of a lower-cased word: a to z, and all bytes of other characters.
@@ -67,6 +69,39 @@ class Model:
                 met.append((start, end + 1, node))
         return ahead, met
 
+    def log_sums(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Logarithms of the forward sums over whole words of any length, a row per word.
+
+        Words advance side by side. Only the sums of the next positions that a piece can reach are
+        held, and they are rescaled on the way, so long words neither underflow nor need much memory.
+        """
+        order = np.argsort(starts - ends, kind="stable")  # longest first, so unfinished words stay in front
+        starts, lengths = starts[order], (ends - starts)[order] + 1
+        logs = np.zeros((len(order), self.piece.shape[1]))
+        ring = np.zeros((LONGEST_WORD + 1, *logs.shape))
+        ring[0] = 1
+        longer_than = lambda at: int(np.searchsorted(-lengths, -at))
+        left = len(order)
+        for at in range(int(lengths.max(initial=0)) + 1):
+            here = np.maximum(ring[at % len(ring), :left], 1e-300)
+            done, left = slice(longer_than(at), left), longer_than(at)
+            logs[done] += np.log(here[done.start :])
+            here = here[:left].copy()
+            ring[at % len(ring)] = 0
+            if at % 8 == 0:
+                ring[:, :left] /= here
+                logs[:left] += np.log(here)
+                here[:] = 1
+            node, end = np.ones(left, np.int64), at
+            while node.any():
+                node = node[: longer_than(end)]
+                node = self.steps[node, SYMBOL[data[starts[: len(node)] + end - 1]] if end else 0]
+                end += 1
+                ring[end % len(ring), : len(node)] += here[: len(node)] * self.piece[node]
+        found = np.empty_like(logs)
+        found[order] = logs
+        return found
+
 
 def _by_length(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Which words have a length, and their symbols after the gap symbol, for every length there is."""
@@ -77,13 +112,15 @@ def _by_length(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterat
         yield at, np.concatenate([np.zeros((len(at), 1), np.int64), symbols], axis=1)
 
 
-def _words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words; longer ones are cut after every `LONGEST_WORD` bytes."""
-    starts, ends = runs(LETTERS[data], borders)
+def _parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words, with longer ones cut between characters about every `LONGEST_WORD` bytes."""
     parts = -(-(ends - starts) // LONGEST_WORD)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts = np.repeat(starts, parts) + nth * LONGEST_WORD
-    return starts, np.minimum(np.repeat(ends, parts), starts + LONGEST_WORD)
+    cuts = np.repeat(starts, parts) + nth * LONGEST_WORD
+    for _ in range(3):  # back to the first byte of a character
+        cuts = cuts - ((nth > 0) & (data[cuts] & 0xC0 == 0x80))
+    last = np.append(nth[1:] == 0, True)[: len(nth)]
+    return cuts, np.where(last, np.repeat(ends, parts), np.append(cuts[1:], 0)[: len(cuts)])
 
 
 def _trie(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -139,12 +176,12 @@ def train(counts: dict[str, dict[bytes, int]], vocabulary: list[bytes], iteratio
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(lang, word, n) over all texts of the documents."""
+    """(lang, word, n) over all texts of the documents; words too long for a piece count in parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, borders = flat(pc.utf8_lower(part.column("text")))
-            starts, ends = _words(data, borders)
+            starts, ends = _parts(data, *runs(LETTERS[data], borders))
             raw, of = data.tobytes(), np.searchsorted(borders, starts, side="right") - 1
             words = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
             yield pa.RecordBatch.from_arrays(
@@ -161,14 +198,12 @@ def fit(docs: DataFrame, vocabulary_file: str, docs_per_language: int = DOCS_PER
     Documents without a language are not used. The sample's ids are found without reading texts
     and, being bounded, are broadcast to the scan that does.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.filter("lang IS NOT NULL")
-        .select("doc_id", "lang", F.row_number().over(order).alias("nth"))
-        .filter(F.col("nth") <= docs_per_language)
-        .select("doc_id")
-        .distinct()
-    )
+    chosen = docs.filter("lang IS NOT NULL").select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+    # First within buckets, so that what one task sees of a language doesn't grow with the number of partitions.
+    for groups in (["lang", F.col("draw") % SAMPLE_BUCKETS], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy("draw", "doc_id")
+        chosen = chosen.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= docs_per_language).drop("nth")
+    chosen = chosen.select("doc_id").distinct()
     counts: dict[str, dict[bytes, int]] = {}
     sample = docs.filter("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left_semi")
     for row in word_counts(sample).toLocalIterator():
@@ -189,11 +224,16 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         model = shipped.value
         for part in slices(batches):
             data, borders = flat(pc.utf8_lower(part.column("text")))
-            starts, ends = _words(data, borders)
+            starts, ends = runs(LETTERS[data], borders)
             _, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
             likely = np.zeros((len(first), max(1, len(model.languages))))
-            for at, symbols in _by_length(data, starts[first], ends[first]):
-                likely[at] = np.log(np.maximum(model.sums(symbols)[0][-1], 1e-300))
+            starts_of, ends_of = starts[first], ends[first]
+            short = np.flatnonzero(ends_of - starts_of <= LONGEST_WORD)
+            for at, symbols in _by_length(data, starts_of[short], ends_of[short]):
+                likely[short[at]] = np.log(np.maximum(model.sums(symbols)[0][-1], 1e-300))
+            long = np.flatnonzero(ends_of - starts_of > LONGEST_WORD)
+            for at in np.split(long, range(LONG_WORDS_AT_ONCE, len(long), LONG_WORDS_AT_ONCE)):
+                likely[at] = model.log_sums(data, starts_of[at], ends_of[at])
             sums = np.concatenate([np.zeros((1, likely.shape[1])), np.cumsum(likely[word], axis=0)])
             total = np.diff(sums[np.searchsorted(starts, borders)], axis=0)
             odds = np.exp(total - total.max(axis=1, keepdims=True))
