@@ -28,6 +28,7 @@ from sightline.operators import payloads as P
 from sightline.operators import quantiles as Q
 from sightline.operators import reports as R
 from sightline.operators import versions as V
+from sightline.operators.report_files import check_files
 from sightline.plans.sizing import written
 from sightline.plans.store import DatasetStore
 from sightline.plans.tracker import Tracker
@@ -581,21 +582,28 @@ def computed_columns(spark: SparkSession, root: str) -> DataFrame:
     return R.computed(R.filtered(_report_rows(spark, root)), read_table(spark, root, "value_maps"))
 
 
+def _exported(spark: SparkSession, root: str, out: str, fmt: str) -> tuple[DataFrame, DataFrame]:
+    """Write every report below `out`; returns the list of report folders and the rows written.
+
+    The rows are worked out once and kept as a table that all writes and readers share.
+    """
+    rows = R.wide_rows(R.filtered(_report_rows(spark, root)), read_table(spark, root, "value_maps"))
+    staged = f"{out.rstrip('/')}/_rows"
+    rows.write.mode("overwrite").partitionBy("report_id").parquet(staged)
+    rows = spark.read.schema("entity_id STRING, names ARRAY<STRING>, cells ARRAY<STRING>, report_id BIGINT").parquet(staged)
+    return R.export_reports(rows, R.layout(read_table(spark, root, "report_specs")), out, fmt), rows
+
+
 def report_export(spark: SparkSession, root: str, folder: str | None = None, fmt: str = "csv") -> DataFrame:
     """Build every report and write each to its own folder under `folder` (a new folder under
-    the checkpoint folder when not given); returns the written cells in long form.
+    the checkpoint folder when not given); returns the written cells in long form."""
+    return R.long_cells(_exported(spark, root, folder or work_folder(spark, "reports"), fmt)[1])
 
-    The cells are computed once and kept as a table, so the per-report writes and the returned
-    rows read that table instead of recomputing the lifecycle.
-    """
-    out = folder or work_folder(spark, "reports")
-    staged = f"{out.rstrip('/')}/_cells"
-    R.cells(R.filtered(_report_rows(spark, root)), read_table(spark, root, "value_maps")).write.mode("overwrite").partitionBy(
-        "report_id"
-    ).parquet(staged)
-    cells = spark.read.schema(R.CELL_SCHEMA).parquet(staged)
-    R.export_reports(cells, R.layout(read_table(spark, root, "report_specs")), out, f"{out.rstrip('/')}/_wide", fmt)
-    return cells.select("report_id", "entity_id", "position", "column_name", "cell")
+
+def report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Export every report, read its files back and count rows, wrong headers and changed rows."""
+    exported, rows = _exported(spark, root, work_folder(spark, "reports"), "csv")
+    return check_files(exported, rows, R.layout(read_table(spark, root, "report_specs")))
 
 
 def report_row_counts(spark: SparkSession, root: str) -> DataFrame:

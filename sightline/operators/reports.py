@@ -6,9 +6,9 @@ maps one payload string through a dictionary. The filter fails open: a payload t
 JSON object (arrays, scalars, JSON null, SQL NULL) is kept. A computed column is filled for
 objects and JSON null and left NULL for anything else.
 
-Payloads are parsed once per row. Reports are expanded to long form
-(report_id, entity_id, position) so that all reports run as one distributed job; the file
-export pivots each report back to its own columns.
+Payloads are parsed once per row. All reports are built in one distributed job, as rows that hold
+their cells in an array; the file export and the long form (report_id, entity_id, position) both
+read these rows.
 
 Caller code can stand in for the built-in filter and computed column: `filter_with` and
 `apply_with` accept a Column expression, or a Python callable that receives the payload as a
@@ -23,7 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +37,6 @@ from sightline.session import configure_for
 # the record exclusion date.
 BASE_LABELS = ("JSON", "Дата включения записи", "Дата исключения записи")
 
-# Long-form report cells as kept between building and writing reports.
-CELL_SCHEMA = "entity_id STRING, position INT, column_name STRING, cell STRING, report_id BIGINT"
-
 # Rows per spreadsheet sheet, minus the header row.
 SHEET_ROWS = 1_048_575
 
@@ -129,29 +126,20 @@ def _is_lookup_column(key: Column) -> Column:
     return F.col("lookup_column").isNotNull() & (key == F.col("lookup_column"))
 
 
-def cells(kept: DataFrame, value_maps: DataFrame) -> DataFrame:
-    """Every cell of every report in long form: (report_id, entity_id, position, column_name, cell).
-
-    One pass over the rows: each row's cells are built as one array (base columns, then the
-    extract keys, the computed column at the positions holding its name) and exploded.
-    """
-    base = [
-        F.struct(F.lit(1).alias("position"), F.lit(BASE_LABELS[0]).alias("column_name"), F.col("json_data").alias("cell")),
-        F.struct(F.lit(2).alias("position"), F.lit(BASE_LABELS[1]).alias("column_name"), F.date_format("dt_inclusion", "yyyy-MM-dd").alias("cell")),
-        F.struct(F.lit(3).alias("position"), F.lit(BASE_LABELS[2]).alias("column_name"), F.date_format("dt_exclusion", "yyyy-MM-dd").alias("cell")),
-    ]
-    extra = F.transform(
-        F.coalesce(F.col("extract_keys"), F.array().cast("array<string>")),
-        lambda k, i: F.struct(
-            (i + len(BASE_LABELS) + 1).alias("position"),
-            k.alias("column_name"),
-            F.when(_is_lookup_column(k), F.col("_mapped")).otherwise(member_cell(k)).alias("cell"),
-        ),
+def wide_rows(kept: DataFrame, value_maps: DataFrame) -> DataFrame:
+    """One row per kept row: report_id, entity_id, and its column names and cells in the report's order."""
+    keys = F.coalesce(F.col("extract_keys"), F.array().cast("array<string>"))
+    base = F.array("json_data", F.date_format("dt_inclusion", "yyyy-MM-dd"), F.date_format("dt_exclusion", "yyyy-MM-dd"))
+    extra = F.transform(keys, lambda k: F.when(_is_lookup_column(k), F.col("_mapped")).otherwise(member_cell(k)))
+    return _with_mapped(kept, value_maps).select(
+        "report_id", "entity_id", F.concat(F.array(*map(F.lit, BASE_LABELS)), keys).alias("names"), F.concat(base, extra).alias("cells")
     )
-    return (
-        _with_mapped(kept, value_maps)
-        .select("report_id", "entity_id", F.explode(F.concat(F.array(*base), extra)).alias("c"))
-        .select("report_id", "entity_id", F.col("c.position").cast("int").alias("position"), "c.column_name", "c.cell")
+
+
+def long_cells(rows: DataFrame) -> DataFrame:
+    """Wide rows with one row for each cell: report_id, entity_id, position, column_name, cell."""
+    return rows.select("report_id", "entity_id", F.posexplode(F.arrays_zip("names", "cells")).alias("i", "c")).select(
+        "report_id", "entity_id", (F.col("i") + 1).alias("position"), F.col("c.names").alias("column_name"), F.col("c.cells").alias("cell")
     )
 
 
@@ -258,54 +246,51 @@ def unique_names(names: list[str]) -> list[str]:
     return out
 
 
-def wide(report_cells: DataFrame, header: list[str]) -> DataFrame:
-    """One report's cells pivoted to its columns, in header order."""
-    positions = list(range(1, len(header) + 1))
-    pivoted = report_cells.groupBy("entity_id").pivot("position", positions).agg(F.first("cell"))
-    return pivoted.select(*[F.col(f"`{p}`").alias(n) for p, n in zip(positions, unique_names(header))])
+def write_sheets(rows: DataFrame, header: list[str], n_rows: int, path: str) -> None:
+    """Write the `cells` of wide rows as CSV files that begin with the header and fit one spreadsheet sheet each.
 
+    The header is written as a row of its own, because Spark's writers refuse repeated column names.
+    No file is empty: as many tasks write as there are sheets.
+    """
+    names = F.array(*map(F.lit, header))
+    if n_rows:
+        sheets = -(-n_rows // SHEET_ROWS)
+        rows = rows.coalesce(1) if sheets == 1 else rows.repartition(sheets)
+        nth_of_task = F.monotonically_increasing_id() % (1 << 33)
+        lines = rows.select(F.when(nth_of_task % SHEET_ROWS == 0, F.array(names, "cells")).otherwise(F.array("cells")).alias("lines"))
+    else:
+        lines = rows.sparkSession.range(1, numPartitions=1).select(F.array(names).alias("lines"))
+    table = lines.select(F.explode("lines").alias("line")).select(*[F.col("line")[i].alias(f"c{i}") for i in range(len(header))])
+    _csv_writer(table, SHEET_ROWS + 1, header=False).csv(path)
 
-def export_reports(
-    cells: DataFrame, layout_rows: DataFrame, folder: str, staging: str, fmt: str = "csv", parallel_writes: int = 8
-) -> DataFrame:
+
+def export_reports(rows: DataFrame, layout_rows: DataFrame, folder: str, fmt: str = "csv", parallel_writes: int = 8) -> DataFrame:
     """Write every report to `<folder>/report_<report_id>`, one folder per report.
 
-    All reports are pivoted in one job to positional columns and kept as a table under
-    `staging`, partitioned by report_id. Each report is then one narrow job: it reads its own
-    partition, names the columns from its header and writes its folder. Headers come from the
-    report definitions (a fixed, small table), so a report without rows still gets one.
-    Returns one row per report: its id, folder and number of rows written.
+    `rows` are wide rows, best read from a table partitioned by report_id: each report is then one
+    narrow job over its own partition. Headers come from the report definitions (a fixed, small
+    table), so a report without rows still gets one. Returns one row per report: its id, folder and
+    number of rows.
     """
-    spark = cells.sparkSession
+    spark = rows.sparkSession
     headers: dict[int, list[str]] = {}
     for r in layout_rows.orderBy("report_id", "position").collect():
         headers.setdefault(int(r["report_id"]), []).append(r["column_name"])
-    if not headers:
-        return spark.createDataFrame([], "report_id BIGINT, path STRING, rows BIGINT")
-    width = max(len(h) for h in headers.values())
-    positions = list(range(1, width + 1))
-    cells.groupBy("report_id", "entity_id").pivot("position", positions).agg(F.first("cell")).select(
-        "report_id", "entity_id", *[F.col(f"`{p}`").alias(f"c{p}") for p in positions]
-    ).write.mode("overwrite").partitionBy("report_id").parquet(staging)
-    schema = ", ".join(["entity_id STRING", *[f"c{p} STRING" for p in positions], "report_id BIGINT"])
-    staged = spark.read.schema(schema).parquet(staging)
-
-    def write_one(rid: int) -> tuple[int, str]:
-        rows = staged.filter(F.col("report_id") == rid).select(
-            *[F.col(f"c{p}").alias(n) for p, n in zip(positions, unique_names(headers[rid]))]
-        )
+    counts = {r["report_id"]: r["count"] for r in rows.groupBy("report_id").count().collect()}
+
+    def write_one(rid: int) -> tuple[int, str, int]:
+        own, names, n = rows.filter(F.col("report_id") == rid), headers[rid], counts.get(rid, 0)
         path = f"{folder.rstrip('/')}/report_{rid}"
-        write_report(rows, path, fmt)
-        return rid, path
+        if fmt == "csv":
+            write_sheets(own, names, n, path)
+        else:
+            write_report(own.select(*[F.col("cells")[i].alias(name) for i, name in enumerate(unique_names(names))]), path, fmt)
+        return rid, path, n
 
     # The per-report jobs are independent; a few run at once so small reports share the cluster.
-    with ThreadPoolExecutor(max_workers=min(parallel_writes, len(headers))) as pool:
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         done = list(pool.map(write_one, sorted(headers)))
-    written = staged.groupBy("report_id").agg(F.count("*").alias("rows"))
-    listing = spark.createDataFrame(done, "report_id BIGINT, path STRING")
-    return listing.join(written, "report_id", "left").select(
-        "report_id", "path", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
-    )
+    return spark.createDataFrame(done, "report_id BIGINT, path STRING, rows BIGINT")
 
 
 def export_view(
@@ -334,16 +319,18 @@ def export_view(
     return result
 
 
+def _csv_writer(df: DataFrame, rows_per_file: int, header: bool) -> DataFrameWriter:
+    return (
+        df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).option("header", header).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write one report folder; CSV parts carry a header and fit one spreadsheet sheet each."""
-    w = df.write.mode("overwrite").option("maxRecordsPerFile", SHEET_ROWS)
     if fmt == "csv":
-        w.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
-            "ignoreTrailingWhiteSpace", False
-        ).csv(path)
-    elif fmt == "parquet":
-        w.parquet(path)
-    elif fmt == "json":
-        w.json(path)
+        _csv_writer(df, SHEET_ROWS, header=True).csv(path)
+    elif fmt in ("parquet", "json"):
+        df.write.mode("overwrite").option("maxRecordsPerFile", SHEET_ROWS).format(fmt).save(path)
     else:
         raise ValueError(f"unknown report format {fmt!r}")
