@@ -110,6 +110,17 @@ class Encoder:
         return [x.encode() for x in self.tokenizer.decode_batch(sequences, skip_special_tokens=False)]
 
 
+def check_cuts(tokenizer_json: str) -> None:
+    """Raise ValueError unless texts may be cut at spaces: no token holds white space or depends on it."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    spanning = any(any(map(str.isspace, token)) for token in tokenizer.get_vocab(with_added_tokens=True))
+    if spanning or ids(" ") or ids(" a  b ") != ids("a") + ids("b"):
+        raise ValueError("this tokenizer has tokens that span or mark white space, so texts can't be encoded in parts")
+
+
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -123,6 +134,7 @@ def _encoder(key: str, tokenizer_json: str) -> Encoder:
 
 def _shipped(docs: DataFrame, tokenizer_file: str):
     text = Path(tokenizer_file).read_text(encoding="utf-8")
+    check_cuts(text)
     return hashlib.sha256(text.encode()).hexdigest(), docs.sparkSession.sparkContext.broadcast(text)
 
 

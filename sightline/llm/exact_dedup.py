@@ -1,8 +1,9 @@
-"""Exact duplicates by merging runs of digests up a tree.
+"""Exact duplicates by merging sorted runs of digests up a tree.
 
-Documents are dealt into runs by their id. Each run holds every digest once, with the smallest id
-and the number of copies. Rounds then merge a fixed number of neighbouring runs into one, keeping
-the smallest id of each digest, until one run is left, itself spread over the cluster by digest.
+Documents are dealt into runs by their id. Each run is sorted and holds every digest once, with the
+smallest id and the number of copies. Rounds then merge a fixed number of neighbouring runs into one:
+their rows meet in sorted order, and of neighbours with one digest the smallest id stays. One run is
+left in the end, itself spread over the cluster by digest.
 The answer goes back down the same tree. In both directions a row meets at most `fan_in` others of
 its digest, so a text that a third of all documents share never gathers in one task.
 """
@@ -28,6 +29,15 @@ def digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def _merged(runs: DataFrame) -> DataFrame:
+    """One sorted row per run and digest, with the smallest `first` and all copies counted.
+
+    `first` is a struct, which Spark doesn't keep in hash tables: it sorts the rows by run and digest,
+    before and after they move, and merges neighbours in one pass that holds a single group.
+    """
+    return runs.groupBy("run", *KEY).agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
+
+
 def find_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -40,15 +50,12 @@ def find_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
         rounds += 1
     rows = stored(digests(docs).withColumn("run", bucket("doc_id", fan_in**rounds)), "digests")
 
-    level = rows.groupBy("run", *KEY).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    levels = [level]
+    level = rows.select("run", *KEY, F.struct("doc_id").alias("first"), F.lit(1).cast("long").alias("copies"))
+    levels = []
     for _ in range(rounds):
-        level = (
-            level.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-            .groupBy("run", *KEY)
-            .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        )
-        levels.append(level)
+        levels.append(stored(_merged(level), "runs"))
+        level = levels[-1].withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
+    levels.append(_merged(level))
 
     answer = levels.pop()
     for below in reversed(levels):
@@ -59,9 +66,9 @@ def find_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
             .drop("parent")
         )
     return rows.join(answer, ["run", *KEY]).select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        rows["doc_id"],
+        F.col("first.doc_id").alias("keep_id"),
+        F.col("copies").alias("group_size"),
+        (rows["doc_id"] == F.col("first.doc_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
