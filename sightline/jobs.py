@@ -424,6 +424,15 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     return store.delete(read_table(spark, root, "record_deletions"))
 
 
+def erase_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the whole entities behind the requested records from the stored tables and the response
+    cache: per entity, the requests that named it and the records, sightings and responses it had."""
+    store, datasets = ingested(spark, root, with_cache=True), read_table(spark, root, "datasets")
+    store.enrich(datasets)
+    store.cache_put(read_table(spark, root, "response_writes"), datasets)
+    return store.erase(read_table(spark, root, "record_deletions"))
+
+
 def lifecycle_after_deletes(spark: SparkSession, root: str) -> DataFrame:
     """The lifecycle recomputed after all deletion requests are applied."""
     t = tracker(spark, root)

@@ -266,6 +266,37 @@ class DatasetStore:
         self.register_views()
         return report
 
+    def erase(self, requests: DataFrame) -> DataFrame:
+        """Erase the whole entities of the requested records: all their versions, sightings, entity keys
+        and cached responses.
+
+        Returns one row per erased entity: how many requests named it and what it had. Requests that
+        name no record do nothing. Entity keys go last, so a repeated run still finds all records of an
+        entity whose erasure was interrupted; after a complete one it removes nothing.
+        """
+        keys = self.table("entity_keys")
+        known = self.table("records").select("dataset", "hash").unionByName(keys.select("dataset", "hash")).distinct()
+        members = E.entity_map(known, keys)
+        named = requests.join(members, ["dataset", "hash"]).groupBy("dataset", "entity_id").agg(F.count("*").alias("requests"))
+        doomed = written(members.join(named, ["dataset", "entity_id"]).select("dataset", "hash", "entity_id", "requests"), "erased")
+
+        held = {"records": self.table("records"), "sightings": self.table("sightings")}
+        if self.with_cache:
+            held["responses"] = self.cache()
+        report = doomed
+        for name in ("records", "sightings", "responses"):
+            rows = held[name] if name in held else self.table("records").limit(0)
+            n = rows.join(doomed, ["dataset", "hash"], "left_semi").groupBy("dataset", "hash").agg(F.count("*").alias(name))
+            report = report.join(n, ["dataset", "hash"], "left")
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("records", "sightings", "responses")]
+        report = written(report.groupBy("dataset", "entity_id", "requests").agg(*sums), "erasures")
+        for table in [*(["responses"] if self.with_cache else []), "sightings", "records", "entity_keys"]:
+            rows = self.table(table)
+            if rows.join(doomed, ["dataset", "hash"], "left_semi").limit(1).count():
+                self._rewrite(P.without_deleted(rows, doomed), table)
+        self.register_views()
+        return report
+
     # ------------------------------------------------------------------ cache
 
     def cache_put(self, writes: DataFrame, datasets: DataFrame) -> DataFrame:
