@@ -189,8 +189,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     `labels` has doc_id and quality (1 for good). The chosen labels are bounded and broadcast to
     the scan of the texts. Rows without a label or without a document are not used.
     """
+    usable = labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL")
+    ids = usable.agg(F.count_distinct("doc_id")).first()[0]
+    # A bound on the hash leaves a few more ids than wanted, so the exact choice sorts few rows at any size.
+    share = min(1.0, (rows + 10 * rows**0.5 + 100) / max(1, ids))
     chosen = (
-        labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL")
+        usable.filter(F.xxhash64("doc_id") <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63)))
         .groupBy("doc_id")
         .agg(F.max("quality").alias("__quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
