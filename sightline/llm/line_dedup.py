@@ -3,9 +3,9 @@
 The corpus is read as sequences of line ids, blank lines left out. Prefix doubling ranks every
 position by the lines that follow it: first by one line, then by two, four and so on, each time
 numbering the sorted pairs of the ranks before. Positions of equal rank form an interval of the
-suffix array whose common prefix has at least that many lines. Doubling ends at the shortest run
-worth removing: longer common prefixes are made of intervals already found, so they cover the same
-lines.
+suffix array whose common prefix has that many lines. Doubling goes on until no rank repeats, so
+every position ends in the interval with its longest common prefix of these lengths. Neighbouring
+positions whose first copies are neighbours too belong to one run, which is read off as a whole.
 
 A line can also repeat between lines that don't. Such a run of one is told from a chance repeat by
 the number of documents that hold the line, or by its length.
@@ -13,6 +13,8 @@ the number of documents that hold the line, or by its length.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,61 @@ def _extended(ranked: DataFrame, by: int) -> DataFrame:
     ).filter("next IS NOT NULL")
 
 
+def numbered_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
+    """(doc_id, pos, line, id, long): the lines that aren't blank; `pos` counts these only, `line` all, from 0."""
+    lines = F.filter(
+        F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), line.alias("text"))),
+        lambda x: F.trim(F.translate(x["text"], "\t\r\x0b\x0c", "    ")) != "",
+    )
+    rows = docs.select(
+        "doc_id", F.posexplode(F.transform(lines, lambda x: F.struct(x["line"], F.unhex(F.md5(x["text"])).alias("id"), _is_long(x["text"], long_line).alias("long")))),
+    ).select("doc_id", "pos", "col.*")
+    return stored(rows, "lines")
+
+
+def _later(ranked: DataFrame) -> DataFrame:
+    return ranked.filter(F.struct("doc_id", "pos") != F.col("first"))
+
+
+def repeated_runs(single: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """(doc_id, start, end, first_doc, first_start): the runs of `min_lines` or more that an earlier place holds.
+
+    `single` has the ranks of single lines. A run covers the positions from `start` up to `end`, which
+    is left out, and equals the lines from `first_start` on in `first_doc`. It can't be continued along
+    that copy, and none lies inside another.
+    """
+    ranked, length, found = single, 1, []
+    while not found or not ranked.isEmpty():
+        if length >= min_lines:
+            found.append(_later(ranked).select("doc_id", "pos", "first", F.lit(length).alias("length")))
+        step = length if length >= min_lines else min(length, min_lines - length)
+        ranked, length = _ranked(_extended(ranked, step), ["rank", "next"]), length + step
+
+    # One shuffle by document serves all that follows.
+    by_doc = Window.partitionBy("doc_id")
+    in_order = by_doc.orderBy("pos", F.desc("length"))
+    prefixes = reduce(DataFrame.unionByName, found)
+    longest = prefixes.withColumn("above", F.lag("pos").over(in_order)).filter("above IS NULL OR above <> pos")
+    before = F.lag(F.struct("pos", "first")).over(by_doc.orderBy("pos"))
+    goes_on = (
+        (before["pos"] == F.col("pos") - 1)
+        & (before["first"]["doc_id"] == F.col("first.doc_id"))
+        & (before["first"]["pos"] == F.col("first.pos") - 1)
+    )
+    runs = (
+        longest.withColumn("new", F.when(goes_on, 0).otherwise(1))
+        .withColumn("run", F.sum("new").over(by_doc.orderBy("pos")))
+        .groupBy("doc_id", "run")
+        .agg(F.min("pos").alias("start"), F.max(F.col("pos") + F.col("length")).alias("end"), F.min("first").alias("first"))
+    )
+    earlier = by_doc.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        runs.withColumn("reached", F.max("end").over(earlier))
+        .filter("reached IS NULL OR end > reached")
+        .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc"), F.col("first.pos").alias("first_start"))
+    )
+
+
 def repeated_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE, min_docs: int = MIN_DOCS
 ) -> DataFrame:
@@ -59,29 +116,16 @@ def repeated_lines(
     The first copy is the one with the smallest doc_id, then the earliest in its document, so the
     first occurrence of every line stays. Lines compare by a 128-bit digest.
     """
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), line.alias("text"))),
-        lambda x: F.trim(F.translate(x["text"], "\t\r\x0b\x0c", "    ")) != "",
-    )
-    rows = docs.select(
-        "doc_id", F.posexplode(F.transform(lines, lambda x: F.struct(x["line"], F.unhex(F.md5(x["text"])).alias("id"), _is_long(x["text"], long_line).alias("long")))),
-    ).select("doc_id", "pos", "col.*")
-    rows = stored(rows, "lines")
-
-    ranked, length = _ranked(rows, ["id"]), 1
-    repeated = ranked.filter(F.struct("doc_id", "pos") != F.col("first")).select("doc_id", "pos", "rank")
+    rows = numbered_lines(docs, long_line)
+    ranked = _ranked(rows, ["id"])
+    repeated = _later(ranked).select("doc_id", "pos", "rank")
     holders = ranked.groupBy("rank").agg(F.count_distinct("doc_id").alias("n"))
     common = stored(holders.filter(F.col("n") >= min_docs).select("rank"), "common-lines")
     alone = repeated.join(rows.filter("long"), ["doc_id", "pos"], "left_semi").unionByName(
         repeated.join(common, "rank", "left_semi")
     ).select("doc_id", "pos")
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        ranked, length = _ranked(_extended(ranked, step), ["rank", "next"]), length + step
-
-    later = ranked.filter(F.struct("doc_id", "pos") != F.col("first")).select("doc_id", F.col("pos").alias("start"))
-    covered = later.select("doc_id", F.explode(F.sequence("start", F.col("start") + min_lines - 1)).alias("pos"))
-    covered = covered.unionByName(alone)
+    runs = repeated_runs(ranked, min_lines)
+    covered = runs.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("pos")).unionByName(alone)
     return rows.join(covered.distinct(), ["doc_id", "pos"], "left_semi").select("doc_id", "line")
 
 

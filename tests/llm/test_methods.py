@@ -5,7 +5,7 @@ import random
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from sightline.llm import bpe, exact_dedup
+from sightline.llm import bpe, exact_dedup, line_dedup
 
 DOCS = "doc_id bigint, text string, lang string, first string, copies int, run int, digest string"
 
@@ -36,3 +36,30 @@ def test_tokenizers_that_see_spaces_are_refused(vocabulary, splitter):
         tokenizer.pre_tokenizer = splitter
     with pytest.raises(ValueError):
         bpe.check_cuts(tokenizer.to_str())
+
+
+def test_runs_of_repeated_lines_are_whole(spark):
+    rng = random.Random(5)
+    passage = [f"shared {i}" for i in range(11)]
+    texts = [[rng.choice("abcdefgh") for _ in range(rng.randrange(12))] for _ in range(40)]
+    for i in (3, 9, 30):
+        texts[i][1:1] = passage
+    docs = spark.createDataFrame(list(enumerate("\n\n".join(t) for t in texts)), "doc_id long, text string")
+    ranked = line_dedup._ranked(line_dedup.numbered_lines(docs), ["id"])
+    for shortest in (1, 2, 3):
+        earlier, want = set(), set()
+        for i, lines in enumerate(texts):
+            for at in range(len(lines) - shortest + 1):
+                window = tuple(lines[at : at + shortest])
+                if window in earlier:
+                    want |= {(i, at + k) for k in range(shortest)}
+                earlier.add(window)
+        runs = line_dedup.repeated_runs(ranked, shortest).collect()
+        assert {(r.doc_id, k) for r in runs for k in range(r.start, r.end)} == want
+        for r in runs:
+            copy = texts[r.first_doc][r.first_start : r.first_start + r.end - r.start]
+            assert texts[r.doc_id][r.start : r.end] == copy and (r.first_doc, r.first_start) < (r.doc_id, r.start)
+            assert not any(x != r and x.doc_id == r.doc_id and x.start <= r.start and r.end <= x.end for x in runs)
+        held = {r.doc_id for r in runs if r.first_doc == 3 and passage == texts[r.doc_id][r.start : r.end][1 - r.start :][:11]}
+        assert held == {9, 30}
+    assert line_dedup.repeated_runs(ranked.limit(0)).count() == 0
