@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sightline import jobs
 from sightline.functions import json as J
 from sightline.functions import members as M
+from sightline.operators import entities as E
 from sightline.operators import reports as R
 from sightline.operators import versions as V
 from sightline.plans.tracker import Tracker
@@ -52,6 +53,24 @@ def test_deep_and_long_values_are_valid(spark):
     assert [r[1] for r in got[:2]] == texts[:2]
 
 
+def rejected_page_log() -> Log:
+    """Two keys of one uid, and a page that isn't JSON, made up for the test."""
+    log = Log()
+    log.batch(['{"k":"A","uid":7,"n":-0}', '{"k":"C","uid":8,"n":-0}'], ts("2026-02-01 10:00"))
+    log.batch(["{'k':'A-0','uid':7}", '{12:-0}', '{"k":"A"x"-0","uid":7}'], ts("2026-02-02 10:00"))
+    log.batch(['{"k":"B","uid":7,"n":-0}'], ts("2026-02-03 10:00"))
+    return log
+
+
+def test_texts_that_are_not_json_have_no_members():
+    assert [M.raw_members(row[-1]) for row in rejected_page_log().rows if row[1] == 2] == [None] * 3
+
+
+def test_key_closure_beside_a_rejected_page(spark):
+    t = Tracker.from_items(rejected_page_log().df(spark), datasets(spark, [("reg", "R", "UTC", "k", True, 10)]))
+    assert sorted(r["component_size"] for r in E.key_closure(t.records, t.keys).collect()) == [1, 2, 2]
+
+
 def test_uids_of_any_length(spark):
     texts = [f'{{"uid":{LONG}}}', '{"uid":5.0}', '{"uid":1e2}', '{"uid":-17}', '{"uid":"17"}', f'{{"uid":"{LONG}"}}']
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
