@@ -71,6 +71,18 @@ def test_key_closure_beside_a_rejected_page(spark):
     assert sorted(r["component_size"] for r in E.key_closure(t.records, t.keys).collect()) == [1, 2, 2]
 
 
+def test_key_changes_beside_a_rejected_page(spark):
+    t = Tracker.from_items(rejected_page_log().df(spark), datasets(spark, [("reg", "R", "UTC", "k", True, 10)]))
+    changes = V.key_changes(t.sightings, E.uids(t.records), t.keys).select("uid", "old_key", "new_key").collect()
+    assert [tuple(r) for r in changes] == [("7", "A", "B")]
+
+
+def test_only_numbers_that_spark_respells_are_scanned(spark):
+    texts = ['{"a":-0}', "-0.0", "[1,-0]", '{"a": -0}', '{"updated":"2026-03-05"}', '{"no":"RID-000-01"}']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in rows.select(M.is_respelled(F.col("t"))).collect()] == [True] * 4 + [False] * 2
+
+
 def test_uids_of_any_length(spark):
     texts = [f'{{"uid":{LONG}}}', '{"uid":5.0}', '{"uid":1e2}', '{"uid":-17}', '{"uid":"17"}', f'{{"uid":"{LONG}"}}']
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
