@@ -28,6 +28,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.plans.sizing import written
 
 FEATURES = ["f_new", "f_streak", "f_runs", "f_share", "f_age", "f_changed", "f_returned", "f_base"]
 VALIDATION_PAIRS = 5
@@ -93,10 +94,11 @@ def _score(model, rows: DataFrame) -> DataFrame:
 def dropout_forecast(presence: DataFrame, cal: DataFrame) -> DataFrame:
     """(dataset, entity_id, p_leave, left) for entities present on each dataset's date P."""
     sizes = cal.groupBy("dataset").agg(F.max("dump_id").alias("n_dates")).filter(F.col("n_dates") >= 4)
-    full = _history(presence.join(sizes, "dataset"))
-    # History and labels that only look at dates up to P (= n_dates - 1).
-    upto_p = presence.join(sizes, "dataset").filter(F.col("dump_id") <= F.col("n_dates") - 1)
-    hist = _history(upto_p).join(sizes, "dataset")
+    # Features look back only, and labels one date ahead, so rows before P know nothing of L. The fits below
+    # read the rows many times; only those on P need their entity.
+    on_p = F.col("dump_id") == F.col("n_dates") - 1
+    hist = _history(presence).join(sizes, "dataset").filter(F.col("dump_id") < F.col("n_dates"))
+    hist = written(hist.withColumn("entity_id", F.when(on_p, F.col("entity_id"))), "history")
     train_all = hist.filter(F.col("dump_id") <= F.col("n_dates") - 2)
 
     def base_of(rows: DataFrame) -> DataFrame:
@@ -131,8 +133,7 @@ def dropout_forecast(presence: DataFrame, cal: DataFrame) -> DataFrame:
                 best_mean, weight = m, w
 
     base_all = base_of(train_all)
-    at_p = full.join(sizes, "dataset").filter(F.col("dump_id") == F.col("n_dates") - 1)
-    features_p = hist.filter(F.col("dump_id") == F.col("n_dates") - 1).drop("absent_next")
+    features_p = hist.filter(on_p).withColumnRenamed("absent_next", "left")
     scored_rows = _with_base(features_p, base_all)
     if weight > 0 and train_all.limit(1).count():
         scored = _score(_fit(_with_base(train_all, base_all)), scored_rows).withColumn(
@@ -140,8 +141,7 @@ def dropout_forecast(presence: DataFrame, cal: DataFrame) -> DataFrame:
         )
     else:
         scored = scored_rows.withColumn("p_leave", F.col("base_rate"))
-    labels = at_p.select("dataset", "entity_id", F.col("absent_next").alias("left"))
-    return scored.select("dataset", "entity_id", F.col("p_leave").cast("double").alias("p_leave")).join(labels, ["dataset", "entity_id"])
+    return scored.select("dataset", "entity_id", F.col("p_leave").cast("double").alias("p_leave"), "left")
 
 
 def log_loss(pred: DataFrame) -> float:

@@ -7,10 +7,12 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sightline import jobs
 from sightline.operators import entities
 from sightline.operators import ingest as I
+from sightline.operators.forecast import dropout_forecast
 from sightline.sources.tables import read_items
 
 
@@ -189,3 +191,20 @@ def test_dropout_forecast_beats_base_rate_on_held_out_date(spark, data_dir):
     model = sum(loss(p, y) for p, y in rows.values()) / len(rows)
     baseline = sum(loss(base[ds], y) for (ds, _), (_, y) in rows.items()) / len(rows)
     assert model <= baseline
+
+
+def test_dropout_forecast_computes_presence_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    days = {f"e{i}": [d for d in range(1, 13) if (d * i + d) % 7 != 3] for i in range(30)}
+    rows = [("reg", e, None, d, f"v{d // 5}", 1) for e, dates in days.items() for d in dates]
+    presence = spark.createDataFrame(rows, "dataset string, entity_id string, dump_dt date, dump_id long, hash string, n_sightings long")
+    cal = spark.createDataFrame([("reg", d) for d in range(1, 13)], "dataset string, dump_id long")
+    got = dropout_forecast(presence.withColumn("hash", counted("hash")), cal).collect()
+    assert {r["entity_id"]: r["left"] for r in got} == {e: 12 not in dates for e, dates in days.items() if 11 in dates}
+    assert seen.value == len(rows)
