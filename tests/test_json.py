@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from sightline.functions import json as J
+from sightline.functions.members import is_one_value
 
 VALID = ['{"a":1}', " 3 ", '"s"', "null", "true", "[1]", '{"a":1,"a":2}', "\t{}\n", '{"x":"\\u00e9"}', "-0", "1.50"]
 # Made-up malformed texts for the test: trailing junk, quotes, NaN, truncation, commas.
@@ -18,6 +19,16 @@ def test_strict_validity(spark):
     assert wrong == []
 
 
+def test_validity_of_texts_that_could_end_the_wrapping(spark):
+    # Made-up texts for the test: pieces that close or continue an array, and what Spark's parser refuses.
+    bits = ["1", "true", "[1,true]", '{"a":[true ]}', '"x true]"', '"\\u0074rue]"', "true]", "", "{", "0]", "null"]
+    texts = [a + sep + b for a in bits for b in bits for sep in ("", ",", " ", ',"a":', "],[", ",true,")]
+    texts += ["[" * 1500 + "]" * 1500, "[" * 1500 + "]" * 1499, "1" * 1500, "1" * 1500 + ",true]"]
+    rows = spark.createDataFrame([(t, is_one_value(t)) for t in texts] + [(None, False)], "t string, expect boolean")
+    assert rows.filter(J.is_strict_json("t") != F.col("expect")).collect() == []
+    assert J.with_validity(rows.withColumn("text", F.col("t")), "text").filter("valid IS DISTINCT FROM expect").collect() == []
+
+
 def test_kind(spark):
     df = spark.createDataFrame([(t,) for t in ['{"a":1}', " [1]", '"s"', "1.5", "false", " null"]], "t string")
     assert [r.k for r in df.select(J.kind("t").alias("k")).collect()] == ["object", "array", "string", "number", "boolean", "null"]
