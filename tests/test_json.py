@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import json as J
 from sightline.functions.members import is_one_value
+from sightline.operators.entities import derive_keys
 
 VALID = ['{"a":1}', " 3 ", '"s"', "null", "true", "[1]", '{"a":1,"a":2}', "\t{}\n", '{"x":"\\u00e9"}', "-0", "1.50"]
 # Made-up malformed texts for the test: trailing junk, quotes, NaN, truncation, commas.
@@ -29,6 +30,14 @@ def test_validity_of_texts_that_could_end_the_wrapping(spark):
     assert J.with_validity(rows.withColumn("text", F.col("t")), "text").filter("valid IS DISTINCT FROM expect").collect() == []
 
 
+def test_a_payload_is_parsed_once(spark):
+    rows = spark.createDataFrame([("reg", "h", '{"k":"A"}')], "dataset string, hash string, json_data string")
+    fields = spark.createDataFrame([("reg", "k")], "dataset string, key_field string")
+    keys = derive_keys(rows, fields)
+    assert [tuple(r) for r in keys.collect()] == [("reg", "h", "A")]
+    assert keys._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_kind(spark):
     df = spark.createDataFrame([(t,) for t in ['{"a":1}', " [1]", '"s"', "1.5", "false", " null"]], "t string")
     assert [r.k for r in df.select(J.kind("t").alias("k")).collect()] == ["object", "array", "string", "number", "boolean", "null"]
