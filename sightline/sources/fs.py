@@ -30,3 +30,10 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
+def disk_path(spark: SparkSession, path: str) -> str | None:
+    """The plain path of a folder on a local or mounted disk; None for every other store."""
+    fs, p = _fs(spark, path)
+    uri = fs.makeQualified(p).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None

@@ -1,6 +1,7 @@
 """Dump files round trip, log segments and JDBC tables."""
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -24,6 +25,21 @@ def test_dump_files_round_trip(spark, scratch):
     assert got == want
 
 
+def test_pages_share_one_folder(spark, scratch):
+    log = Log("reg_a")
+    for page in range(1, 4):
+        log.batch(['{"a":1}', '{"a":2}'], ts("2026-02-01 10:00"), page=page)  # equal texts on every page
+    write_dump_files(log.df(spark), f"{scratch}/pages-dumps")
+    files = list(Path(f"{scratch}/pages-dumps/lines").iterdir())
+    assert len(files) == 3
+    assert {f.read_text() for f in files} == {'{"a":1}\n{"a":2}\n'}
+
+
+def test_dump_files_in_other_stores(spark, scratch, monkeypatch):
+    monkeypatch.setattr("sightline.sources.fs.disk_path", lambda spark, path: None)
+    test_dump_files_round_trip(spark, f"{scratch}/store")
+
+
 def test_jdbc_round_trip_embedded(spark):
     # An in-process Derby database: nothing listens on a port, only this JVM sees it.
     import uuid
