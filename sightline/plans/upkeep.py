@@ -88,7 +88,7 @@ class LifecycleUpkeep:
         fresh.select("batch_id").distinct().write.mode("append").parquet(noted)
         batches = self.spark.read.schema("batch_id BIGINT").parquet(noted).distinct()
         if not batches.isEmpty():
-            self.store.ingest(fresh)
+            self.store.ingest_unseen(fresh)
             self.store.enrich(self.datasets)
         if not parts or parts[-1][2] != self._version():
             return self.rebuild()
