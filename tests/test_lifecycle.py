@@ -1,9 +1,11 @@
 """Golden lifecycle cases: the three-record example and edge cases of calendars and versions."""
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import functions as F
 
+from sightline.operators.ingest import refused_hashes
 from sightline.plans.tracker import Tracker
 from tests.builders import Log, datasets
 from tests.conftest import ts
@@ -141,3 +143,14 @@ def test_calendar_numbers_and_successors(spark):
         (d("2026-04-01"), 3, None, 2),
     ]
     assert t.calendar.filter(F.col("dump_id") > 3).count() == 0
+
+
+def test_texts_are_parsed_after_equal_ones_are_grouped(spark):
+    log = Log()
+    for day in (1, 2, 3):
+        log.batch(['{"k":"A"}', "{broken"], ts(f"2026-02-0{day} 10:00"))  # made-up invalid item for the test
+    refused = refused_hashes(log.df(spark))
+    plan = refused._jdf.queryExecution().optimizedPlan().toString().lower()
+    above, below = plan.split("aggregate", 1)
+    assert "parsejson" in above and "parsejson" not in below
+    assert [r["hash"] for r in refused.collect()] == [hashlib.sha256(b"{broken").hexdigest()]
